@@ -19,14 +19,21 @@ block pairs, and the kernel works on arrays of ``block_size`` points.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BLOCK = 1024
 
+# The NumPy kernels below run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _pack_blocks(df: DataFrame, group_cols: list[str], cols: list[str], weight: str,
                  block_size: int, extra: list[str] | None = None) -> DataFrame:

@@ -15,7 +15,21 @@ import json
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-_CODE_VERSION = "1"
+
+
+def _code_version() -> str:
+    """A digest of this package's source, so saved job state is never reused
+    across code versions that might compute it differently."""
+    import pathlib
+
+    digest = hashlib.sha1()
+    root = pathlib.Path(__file__).parent
+    for path in sorted(root.rglob("*.py")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+_CODE_VERSION = _code_version()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
