@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number: optional sign, digits, optional '.' followed by digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -30,7 +30,7 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 def strip_one_cr(col: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, "\r\\z", "")
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", dims: int = 3,
@@ -49,7 +49,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line", dims: int = 3,
     for t in trimmed:
         ok = F.coalesce(t.rlike(PLAIN_DECIMAL), F.lit(False))
         all_numbers = ok if all_numbers is None else (all_numbers & ok)
-    reason = (F.when(text.rlike("^ *$"), F.lit("blank"))
+    reason = (F.when(text.rlike("^ *\\z"), F.lit("blank"))
               .when(F.size(fields) != dims, F.lit("field_count"))
               .when(~all_numbers, F.lit("not_a_number")))
     out = lines.withColumn("reason", reason)
