@@ -317,3 +317,58 @@ def run_college_kmeans_labels(spark, base_dir):
     f, labelled = final_labels(spark, base_dir, COLLEGES, COLLEGE_SEEDS)
     return labelled.select("college_id", "college_name", "state_code", "is_private",
                            "applications", "accepted", "enrolled", "cluster_id")
+
+
+# ------------------------------------------------- reference SQL statements --
+# One-round and fixed-centre jobs in plain SQL over the tables registered under
+# their names.  Seeds are parsed from seed_lines the same way as the library does.
+
+def _nearest_sql(table_sql: str, cols: tuple[str, ...], seed_file: str) -> str:
+    a, b, c = cols
+    return rf"""
+WITH s AS (
+  SELECT line_no AS cluster_id,
+         CAST(trim(split_part(regexp_replace(line, '\r$', ''), ',', 1)) AS DOUBLE) AS s1,
+         CAST(trim(split_part(regexp_replace(line, '\r$', ''), ',', 2)) AS DOUBLE) AS s2,
+         CAST(trim(split_part(regexp_replace(line, '\r$', ''), ',', 3)) AS DOUBLE) AS s3
+  FROM seed_lines WHERE seed_file = '{seed_file}'),
+p AS ({table_sql}),
+d AS (SELECT p.*, s.cluster_id,
+             sqrt(({a} - s1) * ({a} - s1) + ({b} - s2) * ({b} - s2) + ({c} - s3) * ({c} - s3)) AS distance
+      FROM p, s),
+a AS (SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY row_key ORDER BY distance, cluster_id) AS rn FROM d) t
+      WHERE rn = 1)
+"""
+
+
+_POINTS_SQL = """SELECT DISTINCT point_id AS row_key, point_id, x, y, z FROM points
+  WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)"""
+
+_COLLEGES_SQL = """SELECT DISTINCT college_id AS row_key, CAST(applications AS DOUBLE) AS applications,
+  CAST(accepted AS DOUBLE) AS accepted, CAST(enrolled AS DOUBLE) AS enrolled FROM colleges
+  WHERE applications IS NOT NULL AND accepted IS NOT NULL AND enrolled IS NOT NULL"""
+
+KMEANS_ONE_ROUND_SQL = _nearest_sql(_POINTS_SQL, ("x", "y", "z"), KMEANS_SEEDS) + """
+SELECT cluster_id, avg(x) AS x, avg(y) AS y, avg(z) AS z, count(*) AS n_points FROM a GROUP BY cluster_id
+"""
+
+COLLEGE_KMEANS_ONE_ROUND_SQL = _nearest_sql(_COLLEGES_SQL, COLLEGES.cols, COLLEGE_SEEDS) + """
+SELECT cluster_id, avg(applications) AS applications, avg(accepted) AS accepted, avg(enrolled) AS enrolled,
+       count(*) AS n_colleges FROM a GROUP BY cluster_id
+"""
+
+LABEL_POINTS_WITH_SAVED_CENTERS_SQL = _nearest_sql(_POINTS_SQL, ("x", "y", "z"), SAVED_CENTERS) + """
+SELECT point_id, cluster_id, distance FROM a
+"""
+
+KMEDOIDS_ONE_ROUND_SQL = _nearest_sql(_POINTS_SQL, ("x", "y", "z"), KMEDOIDS_SEEDS) + """,
+c AS (SELECT m.cluster_id, m.point_id, m.x, m.y, m.z,
+             sum(sqrt((m.x - o.x) * (m.x - o.x) + (m.y - o.y) * (m.y - o.y) + (m.z - o.z) * (m.z - o.z))) AS cost
+      FROM a m JOIN a o ON m.cluster_id = o.cluster_id
+      GROUP BY m.cluster_id, m.point_id, m.x, m.y, m.z),
+b AS (SELECT cluster_id, min(cost) AS best, count(*) AS n_points FROM c GROUP BY cluster_id),
+r AS (SELECT c.*, b.n_points, row_number() OVER (PARTITION BY c.cluster_id ORDER BY c.x, c.y, c.z) AS rn
+      FROM c JOIN b ON c.cluster_id = b.cluster_id WHERE c.cost <= b.best + abs(b.best) * 1e-12)
+SELECT cluster_id, x, y, z, n_points, cost FROM r WHERE rn = 1
+"""

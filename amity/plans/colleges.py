@@ -64,3 +64,24 @@ def run_college_state_means(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_state_medoid_colleges(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_medoid_colleges(read_table(spark, base_dir, "colleges"))
+
+
+STATE_MEDOID_COLLEGES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM colleges
+           WHERE applications IS NOT NULL AND accepted IS NOT NULL AND enrolled IS NOT NULL),
+cost AS (
+  SELECT a.state_code, a.college_id, a.college_name, a.applications, a.accepted, a.enrolled,
+         sum(sqrt((CAST(a.applications AS DOUBLE) - b.applications) ** 2
+                + (CAST(a.accepted AS DOUBLE) - b.accepted) ** 2
+                + (CAST(a.enrolled AS DOUBLE) - b.enrolled) ** 2)) AS cost
+  FROM c a JOIN c b ON a.state_code = b.state_code
+  GROUP BY ALL),
+best AS (SELECT state_code, min(cost) AS m, count(*) AS n FROM cost GROUP BY state_code),
+ranked AS (
+  SELECT cost.*, best.n AS n_colleges, row_number() OVER (PARTITION BY cost.state_code
+         ORDER BY applications, accepted, enrolled, college_id) AS rn
+  FROM cost JOIN best ON cost.state_code = best.state_code
+  WHERE cost.cost <= best.m + abs(best.m) * 1e-12)
+SELECT state_code, college_id, college_name, applications, accepted, enrolled, n_colleges, cost
+FROM ranked WHERE rn = 1
+"""

@@ -189,3 +189,71 @@ def run_incremental_degree_update(spark: SparkSession, base_dir: str, batch_minu
     return (unique_profiles(read_table(spark, base_dir, "profiles"), "nickname")
             .join(degrees.withColumnRenamed("user_id", "page_id"), "page_id")
             .select("page_id", "nickname", "degree"))
+
+
+# ------------------------------------------------- reference SQL statements --
+# The same results in plain SQL over the tables registered under their names.
+
+PARSE_SEED_LINES_SQL = r"""
+WITH l AS (SELECT seed_file, line_no, regexp_replace(line, '\r$', '') AS t FROM seed_lines)
+SELECT seed_file, line_no AS cluster_id,
+       CAST(trim(split_part(t, ',', 1)) AS DOUBLE) AS x,
+       CAST(trim(split_part(t, ',', 2)) AS DOUBLE) AS y,
+       CAST(trim(split_part(t, ',', 3)) AS DOUBLE) AS z,
+       CAST(count(*) OVER (PARTITION BY seed_file) AS INTEGER) AS k
+FROM l
+"""
+
+PARSE_POINT_LINES_SQL = r"""
+WITH l AS (SELECT file_name, line_offset, regexp_replace(line, '\r$', '') AS t FROM point_lines),
+f AS (SELECT *, string_split(t, ',') AS parts FROM l),
+r AS (
+  SELECT *, CASE
+    WHEN regexp_full_match(t, ' *') THEN 'blank'
+    WHEN len(parts) <> 3 THEN 'field_count'
+    WHEN NOT (regexp_full_match(trim(parts[1]), '[+-]?[0-9]+(\.[0-9]+)?')
+              AND regexp_full_match(trim(parts[2]), '[+-]?[0-9]+(\.[0-9]+)?')
+              AND regexp_full_match(trim(parts[3]), '[+-]?[0-9]+(\.[0-9]+)?')) THEN 'not_a_number'
+  END AS reason FROM f)
+SELECT file_name, line_offset,
+       CASE WHEN reason IS NULL THEN CAST(trim(parts[1]) AS DOUBLE) END AS x,
+       CASE WHEN reason IS NULL THEN CAST(trim(parts[2]) AS DOUBLE) END AS y,
+       CASE WHEN reason IS NULL THEN CAST(trim(parts[3]) AS DOUBLE) END AS z,
+       reason IS NULL AS valid, reason
+FROM r
+"""
+
+POINTS_VALIDATION_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM points),
+u AS (SELECT * FROM d WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+      AND NOT isnan(x) AND NOT isnan(y) AND NOT isnan(z)),
+shared AS (SELECT x, y, z, count(DISTINCT point_id) AS ids FROM u GROUP BY x, y, z
+           HAVING count(DISTINCT point_id) > 1)
+SELECT (SELECT count(*) FROM points) AS rows,
+       (SELECT count(*) FROM d) AS distinct_rows,
+       (SELECT count(DISTINCT point_id) FROM d) AS distinct_ids,
+       (SELECT count(*) FROM d WHERE x IS NULL OR y IS NULL OR z IS NULL) AS null_rows,
+       (SELECT count(*) FROM d WHERE x IS NOT NULL AND y IS NOT NULL AND z IS NOT NULL
+          AND (isnan(x) OR isnan(y) OR isnan(z))) AS nan_rows,
+       (SELECT count(*) FROM u) AS usable,
+       (SELECT CAST(coalesce(sum(ids), 0) AS BIGINT) FROM shared) AS repeated_coordinates
+"""
+
+INGEST_ACCESS_LOGS_SQL = """
+SELECT DISTINCT access_id, user_id, page_id, access_type, access_time, timezone('UTC', logged_at) AS logged_at,
+       CAST(floor(access_time / 1440) AS INTEGER) AS day
+FROM access_logs
+WHERE user_id IS NOT NULL AND page_id IS NOT NULL AND access_time IS NOT NULL
+"""
+
+LOAD_PROFILES_SQL = """
+SELECT DISTINCT page_id, nickname, occupation, country_code, highest_edu FROM profiles
+"""
+
+LATEST_ASSOCIATES_SQL = """
+SELECT assoc_id, id1, id2, date_of_relation, description FROM (
+  SELECT *, row_number() OVER (PARTITION BY assoc_id
+      ORDER BY date_of_relation DESC, description DESC NULLS LAST, id1 DESC NULLS LAST, id2 DESC NULLS LAST) AS rn
+  FROM (SELECT DISTINCT * FROM associates) d) r
+WHERE rn = 1
+"""

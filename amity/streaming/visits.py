@@ -125,14 +125,20 @@ def user_page_visits(visits: DataFrame) -> DataFrame:
 
 
 def user_sessions(visits: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Sessions per visitor: a new one starts after ``gap_minutes`` idle minutes."""
+    """Sessions per visitor: a visit ``gap_minutes`` or more after the previous one starts a new one.
+
+    Spark's session window keeps an event that lands exactly on the session's
+    end inside the session, so the window gap is one microsecond short of the
+    idle time; log times are whole minutes, so nothing else changes.
+    """
+    gap_us = gap_minutes * 60_000_000 - 1
     timed = (unique_visit_stream(visits)
              .where(F.col("user_id").isNotNull() & F.col("access_time").isNotNull())
              .withColumn("ts", event_time(F.col("access_time"))))
-    return (timed.groupBy("user_id", F.session_window("ts", f"{gap_minutes} minutes").alias("s"))
+    return (timed.groupBy("user_id", F.session_window("ts", f"{gap_us} microseconds").alias("s"))
             .agg(F.count(F.lit(1)).alias("visits"), F.size(F.collect_set("page_id")).alias("pages"))
-            .select("user_id", (F.unix_seconds(F.col("s.start")) / 60).cast("int").alias("session_start"),
-                    (F.unix_seconds(F.col("s.end")) / 60).cast("int").alias("session_end"),
+            .select("user_id", (F.unix_micros(F.col("s.start")) / 60_000_000).cast("int").alias("session_start"),
+                    ((F.unix_micros(F.col("s.end")) + 1) / 60_000_000).cast("int").alias("session_end"),
                     F.col("visits").cast("long"), F.col("pages").cast("long")))
 
 
@@ -231,3 +237,57 @@ def run_stream_point_labels(spark, base_dir, seed_file: str = "kseed_10.csv"):
     centers = seeds_from_lines(read_table(spark, base_dir, "seed_lines"), seed_file)
     run_batches(point_labels(stream_table(spark, base_dir, "points", POINTS), centers), folder, "append")
     return spark.read.parquet(f"{folder}/sink").drop("batch_id")
+
+
+# ------------------------------------------------- reference SQL statements --
+# What each stream's sink holds once the whole table has arrived, in plain SQL.
+
+STREAM_PAGE_VISIT_COUNTS_SQL = """
+SELECT page_id, count(DISTINCT access_id) AS visits FROM access_logs WHERE page_id IS NOT NULL GROUP BY page_id
+"""
+
+STREAM_HOURLY_PAGE_VISITS_SQL = """
+SELECT page_id, CAST(floor(access_time / 60) * 60 AS INTEGER) AS hour_start, count(DISTINCT access_id) AS visits
+FROM access_logs WHERE page_id IS NOT NULL AND access_time IS NOT NULL GROUP BY 1, 2
+"""
+
+STREAM_USER_ACTIVITY_SQL = """
+SELECT user_id, count(DISTINCT access_id) AS total_pages, count(DISTINCT page_id) AS distinct_pages
+FROM access_logs WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+STREAM_VISIT_DEDUP_SQL = """
+SELECT DISTINCT access_id, user_id, page_id, access_type, access_time, timezone('UTC', logged_at) AS logged_at
+FROM access_logs
+"""
+
+STREAM_TOP_PAGES_PER_DAY_SQL = """
+WITH c AS (SELECT CAST(floor(access_time / 1440) AS INTEGER) AS day, page_id, count(DISTINCT access_id) AS visits
+           FROM access_logs WHERE page_id IS NOT NULL AND access_time IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY visits DESC, page_id) AS rk FROM c)
+SELECT day, CAST(rk AS INTEGER) AS rank, page_id, visits FROM r WHERE rk <= 10
+"""
+
+STREAM_FRIEND_PAGE_VISITS_SQL = """
+SELECT DISTINCT l.access_id, l.user_id, l.page_id, l.access_time FROM access_logs l
+WHERE l.user_id IS NOT NULL AND l.page_id IS NOT NULL
+  AND EXISTS (SELECT 1 FROM associates a WHERE a.id1 = l.user_id AND a.id2 = l.page_id)
+"""
+
+STREAM_USER_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT access_id, user_id, page_id, access_time FROM access_logs
+           WHERE user_id IS NOT NULL AND access_time IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(access_time) OVER w IS NULL OR access_time - lag(access_time) OVER w >= 30
+                     THEN 1 ELSE 0 END AS new_session
+      FROM v WINDOW w AS (PARTITION BY user_id ORDER BY access_time)),
+s AS (SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY access_time
+                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM g)
+SELECT user_id, min(access_time) AS session_start, max(access_time) + 30 AS session_end,
+       count(*) AS visits, count(DISTINCT page_id) AS pages
+FROM s GROUP BY user_id, sid
+"""
+
+STREAM_DAILY_VISITS_WATERMARK_SQL = """
+SELECT CAST(floor(access_time / 1440) AS INTEGER) AS day, count(DISTINCT access_id) AS visits
+FROM access_logs WHERE access_time IS NOT NULL GROUP BY 1
+"""
