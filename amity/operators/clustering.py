@@ -55,6 +55,7 @@ class Round:
     assign_cost: float
     result_cost: float
     change: float | None = None
+    prints: list[str] | None = None
 
 
 @dataclass
@@ -151,26 +152,52 @@ def _means_round(points: DataFrame, cols: list[str], centers: list[list[float]],
     return Round(iteration, len(centers), ids, new, counts, costs, assign_cost, float(sum(costs)))
 
 
-def _medoids_round(points: DataFrame, cols: list[str], centers: list[list[float]], iteration: int) -> Round:
+def _medoids_round(points: DataFrame, cols: list[str], centers: list[list[float]], iteration: int,
+                   previous: Round | None = None) -> Round:
+    """Assign, then find the exact medoid of every cluster whose members changed.
+
+    A cluster with exactly the members that produced centre i in the previous
+    round keeps that round's medoid and cost: the medoid depends only on the
+    member multiset, recognised by its count and two hash sums.
+    """
     near = nearest(cols, centers)
     assigned = points.select(near.alias("_n"), *[F.col(c).cast("double").alias(c) for c in cols]) \
         .select(F.col("_n.cluster_id").alias("cid"), F.col("_n.distance").alias("_d"), *cols)
-    assign_cost = assigned.agg(F.sum("_d")).collect()[0][0] or 0.0
-    rows = sorted(exact_medoids(assigned.drop("_d"), ["cid"], cols).collect(), key=lambda r: r["cid"])
-    ids = [r["cid"] for r in rows]
-    new = [[r[c] for c in cols] for r in rows]
-    counts = [r["n"] for r in rows]
-    costs = [r["cost"] for r in rows]
-    return Round(iteration, len(centers), ids, new, counts, costs, float(assign_cost), float(sum(costs)))
+    vec = assigned.select("cid", "_d", F.struct(*cols).alias("_v"))
+    stats = (vec.groupBy("cid").agg(
+        F.sum("_d").alias("cost"), F.count(F.lit(1)).alias("n"),
+        F.sum(F.pmod(F.xxhash64("_v"), F.lit(1_000_000_007))).alias("h1"),
+        F.sum(F.pmod(F.hash("_v"), F.lit(998_244_353))).alias("h2")).collect())
+    stats = sorted(stats, key=lambda r: r["cid"])
+    prints = {r["cid"]: f"{r['n']}:{r['h1']}:{r['h2']}" for r in stats}
+    assign_cost = float(sum(r["cost"] for r in stats))
+    known = {}
+    if previous is not None and previous.prints:
+        for i, p in enumerate(previous.prints):
+            if prints.get(i) == p:
+                known[i] = (previous.centers[i], previous.counts[i], previous.costs[i])
+    changed = [c for c in prints if c not in known]
+    found = {}
+    if changed:
+        todo = assigned.drop("_d").where(F.col("cid").isin(changed))
+        for r in exact_medoids(todo, ["cid"], cols).collect():
+            found[r["cid"]] = ([r[c] for c in cols], r["n"], r["cost"])
+    found.update(known)
+    ids = sorted(found)
+    return Round(iteration, len(centers), ids, [list(found[i][0]) for i in ids], [found[i][1] for i in ids],
+                 [found[i][2] for i in ids], assign_cost, float(sum(found[i][2] for i in ids)),
+                 prints=[prints[i] for i in ids])
 
 
 def _save_round(spark: SparkSession, state_dir: str, r: Round, converged: bool) -> None:
+    prints = r.prints or [None] * len(r.ids)
     rows = [Row(cluster_id=cid, center=[float(v) for v in c], n=int(n), cost=float(cost),
                 input_k=r.input_k, assign_cost=r.assign_cost, result_cost=r.result_cost,
-                change=r.change, converged=converged, iteration=r.iteration)
-            for cid, c, n, cost in zip(r.ids, r.centers, r.counts, r.costs)]
+                change=r.change, converged=converged, members=p, iteration=r.iteration)
+            for cid, c, n, cost, p in zip(r.ids, r.centers, r.counts, r.costs, prints)]
     schema = ("cluster_id INT, center ARRAY<DOUBLE>, n BIGINT, cost DOUBLE, input_k INT, "
-              "assign_cost DOUBLE, result_cost DOUBLE, change DOUBLE, converged BOOLEAN, iteration INT")
+              "assign_cost DOUBLE, result_cost DOUBLE, change DOUBLE, converged BOOLEAN, members STRING, "
+              "iteration INT")
     (spark.createDataFrame(rows, schema).coalesce(1).write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("iteration").parquet(f"{state_dir}/rounds"))
@@ -192,7 +219,7 @@ def _load_rounds(spark: SparkSession, state_dir: str) -> tuple[list[Round], bool
         rounds.append(Round(it, first["input_k"], [x["cluster_id"] for x in rs],
                             [list(x["center"]) for x in rs], [x["n"] for x in rs],
                             [x["cost"] for x in rs], first["assign_cost"], first["result_cost"],
-                            first["change"]))
+                            first["change"], [x["members"] for x in rs] if first["members"] else None))
         converged = bool(first["converged"])
     return rounds, converged
 
@@ -221,7 +248,8 @@ def fit(points: DataFrame, cols: list[str], seeds: list[list[float]], method: st
     try:
         centers = result.centers if result.rounds else [list(map(float, s)) for s in seeds]
         for it in range(result.iterations + 1, max_iter + 1):
-            r = step(cached, cols, centers, it)
+            r = (step(cached, cols, centers, it, result.rounds[-1] if result.rounds else None)
+                 if method == MEDOIDS else step(cached, cols, centers, it))
             if not r.ids:
                 raise ValueError("no usable points to cluster")
             if result.rounds and len(r.centers) == len(result.centers):

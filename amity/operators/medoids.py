@@ -23,7 +23,7 @@ import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,12 +69,22 @@ def _pair_rows(packed: DataFrame, group_cols: list[str], parallelism: int) -> Da
 
 def _distance_matrix(c: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Euclidean distances between rows of c and rows of m, summed per coordinate in order."""
-    acc = None
-    for j in range(c.shape[1]):
-        diff = c[:, j][:, None] - m[:, j][None, :]
-        sq = diff * diff
-        acc = sq if acc is None else acc + sq
-    return np.sqrt(acc)
+    acc = np.subtract.outer(c[:, 0], m[:, 0])
+    np.multiply(acc, acc, out=acc)
+    buf = np.empty_like(acc)
+    for j in range(1, c.shape[1]):
+        np.subtract.outer(c[:, j], m[:, j], out=buf)
+        np.multiply(buf, buf, out=buf)
+        acc += buf
+    return np.sqrt(acc, out=acc)
+
+
+def _weighted_sums(c: np.ndarray, m: np.ndarray, w: np.ndarray, tile: int = 64) -> np.ndarray:
+    """For every row of c, sum over rows k of m of w[k] * distance; tiled to stay in cache."""
+    out = np.empty(len(c))
+    for s in range(0, len(c), tile):
+        out[s:s + tile] = _distance_matrix(c[s:s + tile], m) @ w
+    return out
 
 
 def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str],
@@ -99,7 +109,7 @@ def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str]
             for row in pdf.itertuples(index=False):
                 cv = np.asarray(row.cvec, dtype=np.float64).reshape(-1, d + 1)
                 mv = np.asarray(row.mvec, dtype=np.float64).reshape(-1, d + 1)
-                partial = _distance_matrix(cv[:, :d], mv[:, :d]) @ mv[:, d]
+                partial = _weighted_sums(cv[:, :d], mv[:, :d], mv[:, d])
                 frame = {g: [getattr(row, g)] * len(cv) for g in group_cols}
                 for j, c in enumerate(cols):
                     frame[c] = cv[:, j]
@@ -114,18 +124,31 @@ def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str]
 
 def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str],
                   rel_tol: float = 1e-12, block_size: int = DEFAULT_BLOCK) -> DataFrame:
-    """(group..., cols..., cost, n): the exact medoid of every group.
+    """(group..., cols..., cost, n): the exact medoid of every group, computed eagerly.
 
     Every row of ``df`` is one member.  Costs within ``rel_tol`` (relative) of
     the smallest count as tied; ties go to the lexicographically smallest
-    vector.  ``n`` is the number of members of the group.
+    vector.  ``n`` is the number of members of the group.  The per-candidate
+    costs feed two steps (the minimum and the tie-break), so they are persisted
+    while the answer, one row per group, is computed and returned as a small
+    DataFrame.
     """
-    weighted = df.groupBy(*group_cols, *cols).agg(F.count(F.lit(1)).alias("_w"))
-    costs = weighted_distance_sums(weighted, group_cols, cols, "_w", block_size)
-    best = costs.groupBy(*group_cols).agg(F.min("cost").alias("_best"))
-    near = (costs.join(best, group_cols)
-            .where(F.col("cost") <= F.col("_best") + F.abs(F.col("_best")) * rel_tol))
-    chosen = near.groupBy(*group_cols).agg(F.min(F.struct(*cols, "cost")).alias("_m"))
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    return chosen.join(sizes, group_cols).select(
-        *group_cols, *[F.col(f"_m.{c}").alias(c) for c in cols], F.col("_m.cost").alias("cost"), "n")
+    weighted = df.groupBy(*group_cols, *cols).agg(F.count(F.lit(1)).alias("_w")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    costs = weighted_distance_sums(weighted, group_cols, cols, "_w", block_size) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        best = costs.groupBy(*group_cols).agg(F.min("cost").alias("_best"))
+        near = (costs.join(best, group_cols)
+                .where(F.col("cost") <= F.col("_best") + F.abs(F.col("_best")) * rel_tol))
+        chosen = near.groupBy(*group_cols).agg(F.min(F.struct(*cols, "cost")).alias("_m"))
+        sizes = weighted.groupBy(*group_cols).agg(F.sum("_w").alias("n"))
+        result = chosen.join(sizes, group_cols).select(
+            *group_cols, *[F.col(f"_m.{c}").alias(c) for c in cols], F.col("_m.cost").alias("cost"),
+            F.col("n").cast("long").alias("n"))
+        rows = result.collect()
+        schema = result.schema
+    finally:
+        costs.unpersist()
+        weighted.unpersist()
+    return df.sparkSession.createDataFrame(rows, schema)

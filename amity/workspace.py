@@ -33,14 +33,15 @@ _CODE_VERSION = _code_version()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session, set once if missing."""
+    """The shared checkpoint folder of this session, registered once if missing."""
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        current = spark.sparkContext.getCheckpointDir()
+        # Spark adds a per-application subfolder; jobs key their state by the
+        # folder the user chose so that a new application finds it again.
+        base = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if not base:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        base = warehouse.rstrip("/") + "/_amity_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", base)
+        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_amity_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
@@ -52,9 +53,17 @@ def fingerprint(**params) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
+NAMESPACE_KEY = "amity.workspace.namespace"
+
+
 def job_dir(spark: SparkSession, job: str, **params) -> str:
-    """A folder for one job run, stable for equal inputs so restarts find it."""
-    return f"{checkpoint_root(spark)}/amity/{job}/{fingerprint(**params)}"
+    """A folder for one job run, stable for equal inputs so restarts find it.
+
+    Setting ``amity.workspace.namespace`` in the session keeps the state of
+    separate, independent runs of the same jobs apart.
+    """
+    namespace = spark.conf.get(NAMESPACE_KEY, "") or "default"
+    return f"{checkpoint_root(spark)}/amity/{namespace}/{job}/{fingerprint(**params)}"
 
 
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
