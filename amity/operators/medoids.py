@@ -52,19 +52,27 @@ def _pack_blocks(df: DataFrame, group_cols: list[str], cols: list[str], weight:
         F.flatten(F.collect_list(F.array(*packed_cols))).alias("vec"))
 
 
-def _pair_rows(packed: DataFrame, group_cols: list[str], parallelism: int) -> DataFrame:
-    """Every (candidate block, member block) pair of a group, keyed and spread by the pair."""
-    cand = packed.select(*group_cols, F.col("blk").alias("cb"),
-                         F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("mb"),
-                         F.col("vec").alias("cvec"))
-    memb = packed.select(*group_cols, F.col("blk").alias("mb"),
-                         F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("cb"),
-                         F.col("vec").alias("mvec"))
+def _pair_rows(cand: DataFrame, group_cols: list[str], parallelism: int,
+               memb: DataFrame | None = None) -> DataFrame:
+    """Every (candidate block, member block) pair of a group, keyed and spread by the pair.
+
+    ``cand`` and ``memb`` are packed block tables (the same table when every
+    member is also a candidate).
+    """
+    memb = cand if memb is None else memb
+    c_nb = cand.select(*group_cols, F.col("nb").alias("_cnb")).distinct()
+    m_nb = memb.select(*group_cols, F.col("nb").alias("_mnb")).distinct()
+    left = cand.join(m_nb, group_cols).select(
+        *group_cols, F.col("blk").alias("cb"),
+        F.explode(F.sequence(F.lit(0), F.col("_mnb") - 1)).alias("mb"), F.col("vec").alias("cvec"))
+    right = memb.join(c_nb, group_cols).select(
+        *group_cols, F.col("blk").alias("mb"),
+        F.explode(F.sequence(F.lit(0), F.col("_cnb") - 1)).alias("cb"), F.col("vec").alias("mvec"))
     keys = [*group_cols, "cb", "mb"]
     # Explicit partition counts: the rows are few and small, but each one is a
     # block of quadratic work, so the partitions must not be merged by size.
-    return (cand.repartition(parallelism, *keys)
-            .join(memb.repartition(parallelism, *keys), keys))
+    return (left.repartition(parallelism, *keys)
+            .join(right.repartition(parallelism, *keys), keys))
 
 
 def _distance_matrix(c: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -87,17 +95,26 @@ def _weighted_sums(c: np.ndarray, m: np.ndarray, w: np.ndarray, tile: int = 64)
     return out
 
 
-def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str],
-                           weight: str, block_size: int = DEFAULT_BLOCK,
-                           parallelism: int | None = None) -> DataFrame:
-    """(group..., cols..., cost): for every distinct vector of a group, the weighted
-    sum of distances to all members of the group (its own copies contribute 0)."""
-    spark = df.sparkSession
+def distance_sums(candidates: DataFrame, members: DataFrame, group_cols: list[str], cols: list[str],
+                  weight: str, block_size: int = DEFAULT_BLOCK, parallelism: int | None = None,
+                  held: list[DataFrame] | None = None) -> DataFrame:
+    """(group..., cols..., cost): for every candidate vector of a group, the weighted
+    sum of its distances to all members of the group (weights in ``weight``).
+
+    When ``held`` is given, the packed block tables (each read twice by the
+    pairing) are persisted and appended to it for the caller to release.
+    """
+    spark = members.sparkSession
     parallelism = parallelism or max(spark.sparkContext.defaultParallelism * 4, 8)
     d = len(cols)
-    packed = _pack_blocks(df, group_cols, cols, weight, block_size)
-    pairs = _pair_rows(packed, group_cols, parallelism)
-    key_fields = [f for f in df.schema.fields if f.name in group_cols]
+    packed_c = _pack_blocks(candidates.withColumn("_one", F.lit(1.0)), group_cols, cols, "_one", block_size)
+    packed_m = _pack_blocks(members, group_cols, cols, weight, block_size)
+    if held is not None:
+        packed_c = packed_c.persist(StorageLevel.MEMORY_AND_DISK)
+        packed_m = packed_m.persist(StorageLevel.MEMORY_AND_DISK)
+        held.extend([packed_c, packed_m])
+    pairs = _pair_rows(packed_c, group_cols, parallelism, packed_m)
+    key_fields = [f for f in members.schema.fields if f.name in group_cols]
     out_schema = T.StructType(
         [T.StructField(f.name, f.dataType) for f in key_fields]
         + [T.StructField(c, T.DoubleType()) for c in cols]
@@ -122,33 +139,119 @@ def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str]
     return partials.groupBy(*group_cols, *cols).agg(F.sum("partial").alias("cost"))
 
 
-def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str],
-                  rel_tol: float = 1e-12, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str],
+                           weight: str, block_size: int = DEFAULT_BLOCK,
+                           parallelism: int | None = None, held: list[DataFrame] | None = None) -> DataFrame:
+    """(group..., cols..., cost) for every distinct vector of a group against all members."""
+    return distance_sums(df.select(*group_cols, *cols), df, group_cols, cols, weight, block_size,
+                         parallelism, held)
+
+
+def _pruned_candidates(weighted: DataFrame, group_cols: list[str], cols: list[str],
+                       sample: list, rel_tol: float) -> DataFrame:
+    """Vectors that may still be a medoid, given exact costs of a sample of each group.
+
+    For a sampled vector c with cost E(c) and a group of total weight W, the
+    triangle inequality gives E(j) >= E(c) - W * d(j, c) for every vector j.
+    A vector whose best such bound exceeds the sample's smallest cost (plus the
+    tie band and a rounding margin) cannot be the medoid and is dropped.
+    """
+    d = len(cols)
+    by_group: dict[tuple, tuple[np.ndarray, np.ndarray, float, float]] = {}
+    for key, rows in sample.items():
+        pts = np.array([r[0] for r in rows], dtype=np.float64)
+        costs = np.array([r[1] for r in rows], dtype=np.float64)
+        total = rows[0][2]
+        best = costs.min()
+        by_group[key] = (pts, costs, float(total), float(best + abs(best) * (rel_tol + 1e-9)))
+    schema = T.StructType([f for f in weighted.schema.fields if f.name in group_cols or f.name in cols])
+
+    def keep(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for key, part in pdf.groupby(group_cols, sort=False):
+                key = key if isinstance(key, tuple) else (key,)
+                info = by_group.get(tuple(key))
+                if info is None:
+                    out.append(part)
+                    continue
+                pts, costs, total, line = info
+                x = part[cols].to_numpy(dtype=np.float64)
+                bound = np.full(len(x), -np.inf)
+                for t in range(0, len(x), 256):
+                    dist = _distance_matrix(x[t:t + 256], pts[:, :d])
+                    bound[t:t + 256] = (costs[None, :] - total * dist).max(axis=1)
+                out.append(part[bound <= line])
+            if out:
+                yield pd.concat(out, ignore_index=True)[[f.name for f in schema.fields]]
+
+    return weighted.select(*[f.name for f in schema.fields]).mapInPandas(keep, schema)
+
+
+PRUNE_ABOVE = 100_000
+
+
+def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol: float = 1e-12,
+                  block_size: int = DEFAULT_BLOCK, sample_per_group: int = 256,
+                  prune: bool | None = None) -> DataFrame:
     """(group..., cols..., cost, n): the exact medoid of every group, computed eagerly.
 
     Every row of ``df`` is one member.  Costs within ``rel_tol`` (relative) of
     the smallest count as tied; ties go to the lexicographically smallest
-    vector.  ``n`` is the number of members of the group.  The per-candidate
-    costs feed two steps (the minimum and the tie-break), so they are persisted
-    while the answer, one row per group, is computed and returned as a small
-    DataFrame.
+    vector.  ``n`` is the number of members of the group.
+
+    With ``prune``, about ``sample_per_group`` hash-chosen vectors of each
+    group get exact costs first; they bound every other vector's cost from
+    below (see ``_pruned_candidates``), and only vectors that could still win
+    are costed against the whole group.  The answer is the same as without
+    pruning.  On clustered data about a fifth of the vectors survive, so the
+    pair work drops about fivefold, but the extra stages cost a few seconds:
+    by default (``prune=None``) pruning is used once the largest group holds
+    more than ``PRUNE_ABOVE`` distinct vectors.  The result has one row per group and is returned as a small
+    DataFrame; the intermediate tables are persisted while it is computed.
     """
+    spark = df.sparkSession
     weighted = df.groupBy(*group_cols, *cols).agg(F.count(F.lit(1)).alias("_w")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    costs = weighted_distance_sums(weighted, group_cols, cols, "_w", block_size) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    held = [weighted]
     try:
+        sizes = weighted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_w").alias("_total"))
+        if prune is None:
+            prune = (sizes.agg(F.max("_distinct")).collect()[0][0] or 0) > PRUNE_ABOVE
+        if prune:
+            u = (F.pmod(F.xxhash64(*cols, F.lit(7)), F.lit(1_000_003)) / F.lit(1_000_003.0))
+            tagged = weighted.join(sizes, group_cols)
+            sampled = tagged.where(u < F.lit(float(sample_per_group)) / F.col("_distinct"))
+            sample_costs = distance_sums(sampled.select(*group_cols, *cols), weighted, group_cols, cols, "_w",
+                                         block_size, held=held).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(sample_costs)
+            totals = {tuple(r[g] for g in group_cols): r["_total"] for r in sizes.collect()}
+            sample: dict[tuple, list] = {}
+            for r in sample_costs.collect():
+                key = tuple(r[g] for g in group_cols)
+                sample.setdefault(key, []).append(([r[c] for c in cols], r["cost"], totals[key]))
+            survivors = _pruned_candidates(weighted, group_cols, cols, sample, rel_tol).join(
+                sample_costs.select(*group_cols, *cols), [*group_cols, *cols], "left_anti") \
+                .persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(survivors)
+            costs = sample_costs.unionByName(
+                distance_sums(survivors, weighted, group_cols, cols, "_w", block_size, held=held))
+        else:
+            costs = weighted_distance_sums(weighted, group_cols, cols, "_w", block_size, held=held)
+        costs = costs.persist(StorageLevel.MEMORY_AND_DISK)
+        held.append(costs)
         best = costs.groupBy(*group_cols).agg(F.min("cost").alias("_best"))
         near = (costs.join(best, group_cols)
                 .where(F.col("cost") <= F.col("_best") + F.abs(F.col("_best")) * rel_tol))
         chosen = near.groupBy(*group_cols).agg(F.min(F.struct(*cols, "cost")).alias("_m"))
-        sizes = weighted.groupBy(*group_cols).agg(F.sum("_w").alias("n"))
         result = chosen.join(sizes, group_cols).select(
             *group_cols, *[F.col(f"_m.{c}").alias(c) for c in cols], F.col("_m.cost").alias("cost"),
-            F.col("n").cast("long").alias("n"))
+            F.col("_total").cast("long").alias("n"))
         rows = result.collect()
         schema = result.schema
     finally:
-        costs.unpersist()
-        weighted.unpersist()
-    return df.sparkSession.createDataFrame(rows, schema)
+        for frame in held:
+            frame.unpersist()
+    return spark.createDataFrame(rows, schema)

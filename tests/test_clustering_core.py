@@ -98,3 +98,21 @@ def test_exact_medoids_match_brute_force_over_many_blocks(spark):
         tied = sorted(tuple(v) for v, c in zip(m, cost) if c <= best * (1 + 1e-12))
         assert got[g][:3] == tied[0]
         assert got[g][3] == pytest.approx(best, rel=1e-12)
+
+
+@pytest.mark.parametrize("spread", [5.0, 400.0])
+def test_pruned_medoids_equal_unpruned(spark, spread):
+    rng = np.random.default_rng(11)
+    centres = np.array([[0, 0, 0], [3000, 0, 0], [0, 3000, 3000]])
+    groups = rng.integers(0, 3, size=3000)
+    data = np.round(centres[groups] + rng.normal(0, spread, size=(3000, 3)), 1)
+    noise = rng.uniform(-5000, 8000, size=(150, 3)).round(0)
+    rows = [(int(g), *map(float, v)) for g, v in zip(groups, data)]
+    rows += [(int(i % 3), *map(float, v)) for i, v in enumerate(noise)]
+    df = spark.createDataFrame(rows, "g INT, x DOUBLE, y DOUBLE, z DOUBLE")
+    pruned = sorted(tuple(r) for r in exact_medoids(df, ["g"], COLS, block_size=256, sample_per_group=64,
+                                                    prune=True).collect())
+    full = sorted(tuple(r) for r in exact_medoids(df, ["g"], COLS, block_size=256, prune=False).collect())
+    assert [p[:4] + (p[5],) for p in pruned] == [f[:4] + (f[5],) for f in full]
+    for p, f in zip(pruned, full):
+        assert p[4] == pytest.approx(f[4], rel=1e-12)
