@@ -319,7 +319,7 @@ def run_college_kmeans_labels(spark, base_dir):
                            "applications", "accepted", "enrolled", "cluster_id")
 
 
-# ------------------------------------------------- reference SQL statements --
+# ------------------------------------------------------ the same in SQL --
 # One-round and fixed-centre jobs in plain SQL over the tables registered under
 # their names.  Seeds are parsed from seed_lines the same way as the library does.
 

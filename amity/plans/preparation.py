@@ -191,7 +191,7 @@ def run_incremental_degree_update(spark: SparkSession, base_dir: str, batch_minu
             .select("page_id", "nickname", "degree"))
 
 
-# ------------------------------------------------- reference SQL statements --
+# ------------------------------------------------------ the same in SQL --
 # The same results in plain SQL over the tables registered under their names.
 
 PARSE_SEED_LINES_SQL = r"""

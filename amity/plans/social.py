@@ -292,7 +292,7 @@ WHERE page_id IN (SELECT id1 FROM associates) AND NOT EXISTS
 
 def never_visited_friends_as_written(associates: DataFrame, logs: DataFrame,
                                      profiles: DataFrame) -> DataFrame:
-    """The script's reading: records whose id1 never visits anything, keyed by assoc_id.
+    """Records keyed by assoc_id whose id1 never appears as a visitor.
 
     An assoc_id is 'accessed' if some record with it has an id1 that appears as
     a visitor.  One row per record of a non-accessed assoc_id that is also a

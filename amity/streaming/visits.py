@@ -239,7 +239,7 @@ def run_stream_point_labels(spark, base_dir, seed_file: str = "kseed_10.csv"):
     return spark.read.parquet(f"{folder}/sink").drop("batch_id")
 
 
-# ------------------------------------------------- reference SQL statements --
+# ------------------------------------------------------ the same in SQL --
 # What each stream's sink holds once the whole table has arrived, in plain SQL.
 
 STREAM_PAGE_VISIT_COUNTS_SQL = """

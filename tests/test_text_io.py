@@ -48,6 +48,7 @@ def test_centre_file_round_trip(spark):
 
 def test_delimited_reader_is_positional_and_permissive(spark):
     out = tempfile.mkdtemp(prefix="delim-")
+    # Made-up profile rows for the test, with a quote, an extra field and a short row.
     with open(f"{out}/profiles.csv", "w") as fh:
         fh.write('1,ana,nurse,5,MS\n2,bo,"pilot,x",7,BS,extra\n3,cy\n')
     rows = read_delimited(spark, f"{out}/profiles.csv", schemas.PROFILES).orderBy("page_id").collect()
