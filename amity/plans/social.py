@@ -394,6 +394,31 @@ LEFT JOIN recv r ON r.page_id = a.page_id
 """
 
 
+def reciprocal_friendships(associates: DataFrame) -> DataFrame:
+    """Pairs of accounts recorded as friends in both directions, once per pair.
+
+    Records are first counted per directed pair (partial aggregation keeps a
+    much-named account cheap), then each pair meets its reverse through an
+    equi-join on the swapped key; self-loops are left out.
+    """
+    directed = (friendship_records(associates)
+                .where(F.col("id2").isNotNull() & (F.col("id1") != F.col("id2")))
+                .groupBy("id1", "id2").agg(F.count(F.lit(1)).alias("n")))
+    reverse = directed.select(F.col("id2").alias("id1"), F.col("id1").alias("id2"), F.col("n").alias("back"))
+    return (directed.where(F.col("id1") < F.col("id2")).join(reverse, ["id1", "id2"])
+            .select(F.col("id1").alias("user_a"), F.col("id2").alias("user_b"),
+                    F.col("n").alias("records_a_to_b"), F.col("back").alias("records_b_to_a")))
+
+
+RECIPROCAL_FRIENDSHIPS_SQL = """
+WITH r AS (SELECT DISTINCT assoc_id, id1, id2 FROM associates WHERE id2 IS NOT NULL AND id1 <> id2),
+d AS (SELECT id1, id2, count(*) AS n FROM r GROUP BY id1, id2)
+SELECT a.id1 AS user_a, a.id2 AS user_b, a.n AS records_a_to_b, b.n AS records_b_to_a
+FROM d a JOIN d b ON a.id1 = b.id2 AND a.id2 = b.id1
+WHERE a.id1 < a.id2
+"""
+
+
 # -------------------------------------------------------------- data checks --
 
 def orphan_references(profiles: DataFrame, associates: DataFrame, logs: DataFrame) -> DataFrame:
@@ -556,3 +581,8 @@ def run_daily_visit_counts(spark, base_dir):
 def run_access_type_counts(spark, base_dir):
     (logs,) = _tables(spark, base_dir, "access_logs")
     return access_type_counts(logs)
+
+
+def run_reciprocal_friendships(spark, base_dir):
+    (associates,) = _tables(spark, base_dir, "associates")
+    return reciprocal_friendships(associates)

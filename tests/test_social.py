@@ -28,6 +28,7 @@ CASES = [
     ("orphan_references", social.run_orphan_references, social.ORPHAN_REFERENCES_SQL),
     ("daily_visit_counts", social.run_daily_visit_counts, social.DAILY_VISIT_COUNTS_SQL),
     ("access_type_counts", social.run_access_type_counts, social.ACCESS_TYPE_COUNTS_SQL),
+    ("reciprocal_friendships", social.run_reciprocal_friendships, social.RECIPROCAL_FRIENDSHIPS_SQL),
 ]
 
 
