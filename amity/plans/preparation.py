@@ -108,7 +108,8 @@ def run_ingest_access_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     out = job_dir(spark, "ingest_access_logs", base_dir=base_dir)
     clean, bad = ingest_access_logs(read_table(spark, base_dir, "access_logs"))
-    (clean.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Sorting each task's rows by day lets the writer keep one file open at a time.
+    (clean.sortWithinPartitions("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("day").parquet(f"{out}/visits"))
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/visits").select(
