@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from amity.functions.vectors import is_valid_vector, max_relative_change, nearest, squared_distance
-from amity.operators.medoids import exact_medoids
+from amity.operators.medoids import PRUNE_ABOVE, exact_medoids
 from amity.workspace import read_parquet_if_exists
 
 MEANS = "means"
@@ -180,7 +180,8 @@ def _medoids_round(points: DataFrame, cols: list[str], centers: list[list[float]
     found = {}
     if changed:
         todo = assigned.drop("_d").where(F.col("cid").isin(changed))
-        for r in exact_medoids(todo, ["cid"], cols).collect():
+        largest = max(r["n"] for r in stats if r["cid"] in changed)
+        for r in exact_medoids(todo, ["cid"], cols, prune=largest > PRUNE_ABOVE).collect():
             found[r["cid"]] = ([r[c] for c in cols], r["n"], r["cost"])
     found.update(known)
     ids = sorted(found)
