@@ -29,7 +29,7 @@ from amity.operators.clustering import MEANS, MEDOIDS, Fit, clean_vectors, fit,
 from amity.operators.quality import exact_silhouette, sampled_silhouette
 from amity.sources.sinks import write_centers, write_labelled, write_report
 from amity.sources.text import seeds_from_lines
-from amity.workspace import job_dir, read_table
+from amity.workspace import job_dir, read_table, source_stamp, table_path
 
 
 @dataclass(frozen=True)
@@ -65,7 +65,9 @@ def fit_table(spark: SparkSession, base_dir: str, spec: VectorTable, seed_file:
               max_iter: int = MAX_ITER, tol: float | None = TOL) -> Fit:
     """The seeded fit of a table, saved round by round under the job folder."""
     state = job_dir(spark, "fit", base_dir=base_dir, table=spec.table, seed_file=seed_file,
-                    method=method, max_iter=max_iter, tol=tol)
+                    method=method, max_iter=max_iter, tol=tol,
+                    source=source_stamp(spark, table_path(base_dir, spec.table)),
+                    seeds=source_stamp(spark, table_path(base_dir, "seed_lines")))
     rows = usable_rows(spark, base_dir, spec)
     return fit(rows, list(spec.cols), seeds_of(spark, base_dir, seed_file), method, max_iter, tol, state)
 

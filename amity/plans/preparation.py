@@ -16,7 +16,7 @@ from amity.operators.relational import friendship_records
 from amity.sources.sinks import write_labelled, write_report
 from amity.sources.tables import upsert
 from amity.sources.text import parse_point_lines, parse_seed_lines, seeds_from_lines
-from amity.workspace import job_dir, read_table
+from amity.workspace import job_dir, read_table, source_stamp, table_path
 
 XYZ = ["x", "y", "z"]
 
@@ -74,7 +74,8 @@ def run_kmeans_from_point_files(spark: SparkSession, base_dir: str, seed_file: s
     point (equal coordinates on different lines count separately).
     """
     out = job_dir(spark, "kmeans_from_point_files", base_dir=base_dir, seed_file=seed_file,
-                  max_iter=max_iter, tol=tol)
+                  max_iter=max_iter, tol=tol, source=source_stamp(spark, table_path(base_dir, "point_lines")),
+                  seeds=source_stamp(spark, table_path(base_dir, "seed_lines")))
     parsed = parse_point_lines(read_table(spark, base_dir, "point_lines"))
     parsed.where("NOT valid").select("file_name", "line_offset", "reason") \
         .write.mode("overwrite").parquet(f"{out}/quarantine")

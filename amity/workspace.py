@@ -97,3 +97,15 @@ def save_result(df: DataFrame, out_dir: str, csv: bool = True) -> DataFrame:
     if csv:
         write_csv(saved, f"{out_dir}/csv")
     return saved
+
+
+def source_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the files under ``path`` (names, sizes, modification times).
+
+    Saved job state keyed by it is not reused once the input is rewritten.
+    Only the listing is read, not the file contents.
+    """
+    listing = (spark.read.format("binaryFile").load(path)
+               .select("path", "length", "modificationTime").collect())
+    text = "|".join(sorted(f"{r[0]}:{r[1]}:{r[2]}" for r in listing))
+    return hashlib.sha1(text.encode()).hexdigest()[:16]
