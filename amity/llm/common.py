@@ -17,6 +17,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def small_side(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
+    """``rows``, marked for broadcast if there are at most ``most``; a join shuffles more of them.
+
+    Meant for stored rows of a few bytes each, which are quick to count.
+    """
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

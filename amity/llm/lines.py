@@ -7,8 +7,8 @@ replaced and both have at least ``min_words`` words.
 Near lines are found in their deletion neighbourhoods: each line is listed under
 the hash of its words with any one of them left out, and lines that share such a
 variant are compared word by word with the earliest line there.  One edit leaves
-the first or the second half of a line whole, so only lines that share a half with
-another one are listed at all.
+the front or the back of a line whole, so only lines that share an end with another
+one are listed at all.
 
 Blank lines stay.  Null text counts as no line and stays null.  Rows that repeat a
 document id keep or lose the same lines where their texts are equal.
@@ -16,20 +16,24 @@ document id keep or lose the same lines where their texts are equal.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm.common import checkpointed
+from amity.llm.common import checkpointed, small_side
 from amity.workspace import read_table
 
 MIN_WORDS = 10
+#: More than the lines of any text.
+_LINES = Decimal(10**10)
 _ID = ["h1", "h2"]
-#: Hashes of a line's front and back half, cut also as if the line had one word less.
-_HALVES = """array_distinct(array(
-    xxhash64(0, substring_index(line, ' ', n_words div 2)),
-    xxhash64(0, substring_index(line, ' ', (n_words - 1) div 2)),
-    xxhash64(1, substring_index(line, ' ', n_words div 2 - n_words)),
-    xxhash64(1, substring_index(line, ' ', (n_words - 1) div 2 - n_words + 1))))"""
+#: Hashes of equally many words from a line's front and back, at most half of it.  The number moves in
+#: steps of four; where a line with a word less has another number, that one is used as well.
+_ENDS = {"front": "xxhash64(0, substring_index(line, ' ', 4 * (n_words div 8)))",
+         "back": "xxhash64(1, substring_index(line, ' ', -4 * (n_words div 8)))",
+         "front_less": "IF(n_words % 8 = 0, xxhash64(0, substring_index(line, ' ', n_words div 2 - 4)), NULL)",
+         "back_less": "IF(n_words % 8 = 0, xxhash64(1, substring_index(line, ' ', 4 - n_words div 2)), NULL)"}
 
 
 def one_edit_apart(a: Column, b: Column) -> Column:
@@ -44,10 +48,12 @@ def one_edit_apart(a: Column, b: Column) -> Column:
 
 def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``h1``, ``h2`` of distinct lines that have an earlier line one edit away."""
-    keys = lines.where("halves IS NOT NULL").select(*_ID, "doc_id", "line_no", F.explode("halves").alias("half"))
-    shared = keys.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high")
-    suspects = keys.join(shared, "half", "left_semi").select(*_ID, "doc_id", "line_no").distinct()
-    wanted = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", *_ID)).alias("wanted"))
+    keys = lines.where("front IS NOT NULL").select(*_ID, "doc_id", "line_no", F.explode(F.array_compact(
+        F.array(*_ENDS))).alias("end"))
+    shared = keys.groupBy("end").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low != high")
+    suspects = keys.join(shared, "end", "left_semi").select(*_ID, "doc_id", "line_no").distinct()
+    wanted = small_side(checkpointed(
+        suspects.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", *_ID)).alias("wanted"))))
     texts = F.split("text", "\n")
     found = checkpointed(docs.join(wanted, "doc_id").select(
         "doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
@@ -78,19 +84,25 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     """``docs`` with shortened ``text``, and ``_dropped``, the positions of the lines that went."""
     line = F.col("line")
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
-    lines = checkpointed(
-        docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .where(F.trim(line) != "").withColumn("n_words", words)
-        .select("doc_id", "version", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-                F.when(F.col("n_words") >= min_words, F.expr(_HALVES)).alias("halves")))
-    firsts = checkpointed(lines.groupBy(*_ID).agg(F.min(F.struct("doc_id", "line_no")).alias("first"),
-                                                  F.count("*").alias("n"), F.first("halves").alias("halves")))
-    near = _near_lines(docs.select("doc_id", "text"), firsts.select(*_ID, "first.*", "halves"))
+    lines = (docs.select("doc_id", F.xxhash64("text").alias("version"),
+                         F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+             .where(F.trim(line) != "").withColumn("n_words", words))
+    lines = checkpointed(lines.select(
+        "doc_id", "version", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
+        *[F.when(F.col("n_words") >= min_words, F.expr(e)).alias(name) for name, e in _ENDS.items()]))
+    # document and line in one number, which hash aggregation can keep the least of
+    place = (F.col("doc_id").cast("decimal(19,0)") * _LINES + F.col("line_no")).cast("decimal(38,0)")
+    firsts = checkpointed(lines.groupBy(*_ID).agg(
+        F.min(place).alias("first"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
+        *[F.min(end).alias(end) for end in _ENDS]))
+    line_no = (F.col("first") - F.col("doc_id").cast("decimal(19,0)") * _LINES).cast("int")
+    near = _near_lines(docs.select("doc_id", "text"), firsts.withColumn("line_no", line_no))
     judged = (firsts.select(*_ID, "first", "n").join(near.withColumn("near", F.lit(True)), _ID, "left")
               .where("n > 1 OR near"))
-    dropped = (lines.select("doc_id", "version", "line_no", *_ID).join(judged, _ID)
-               .where(F.col("near") | (F.struct("doc_id", "line_no") > F.col("first")))
-               .groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("_dropped")))
+    dropped = small_side(checkpointed(
+        lines.select("doc_id", "version", "line_no", *_ID).join(judged, _ID)
+        .where(F.col("near") | (place > F.col("first")))
+        .groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("_dropped"))))
     all_lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dropped"))
     shorter = F.array_join(F.transform(F.array_sort(kept), lambda i: F.get(all_lines, i)), "\n")

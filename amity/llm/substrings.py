@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm.common import checkpointed, text_or_empty
+from amity.llm.common import checkpointed, small_side, text_or_empty
 from amity.workspace import read_table
 
 LENGTH = 50
@@ -38,9 +38,7 @@ PREFIX = LENGTH - PERIOD + 1
 BUCKET_BYTES = 8_000_000
 #: Samples that a task gathers before it deals them out.
 PORTION = 1_000_000
-#: Ids of copies are sent to all tasks up to this many, and joined beyond.
-BROADCAST_ROWS = 1_000_000
-_MIX = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
 def sample_positions(size: int) -> np.ndarray:
@@ -190,8 +188,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                                      F.xxhash64("data").alias("h1"), F.xxhash64(F.lit(1), "data").alias("h2")))
     firsts = facts.where(F.col("n_bytes") >= LENGTH).groupBy("h1", "h2", "n_bytes").agg(F.min("doc_id").alias("first"))
     copies = checkpointed(facts.join(firsts, ["h1", "h2", "n_bytes"]).where("doc_id > first").select("doc_id", "n_bytes"))
-    known = F.broadcast(copies) if copies.count() <= BROADCAST_ROWS else copies
-    originals = rows.join(known.select("doc_id"), "doc_id", "left_anti")
+    originals = rows.join(small_side(copies.select("doc_id")), "doc_id", "left_anti")
     buckets = (facts.agg(F.sum("n_bytes")).first()[0] or 0) // BUCKET_BYTES + 1
     shared = _shared_samples(_dealt_samples(originals, buckets))
     spans = _earlier_strings(_surroundings(originals, shared, buckets)).groupBy("doc_id").agg(
