@@ -36,6 +36,11 @@ _ENDS = {"front": "xxhash64(0, substring_index(line, ' ', 4 * (n_words div 8)))"
          "back_less": "IF(n_words % 8 = 0, xxhash64(1, substring_index(line, ' ', 4 - n_words div 2)), NULL)"}
 
 
+def _place() -> Column:
+    """Document and line in one number, which hash aggregation can keep the least of."""
+    return (F.col("doc_id").cast("decimal(19,0)") * _LINES + F.col("line_no")).cast("decimal(38,0)")
+
+
 def one_edit_apart(a: Column, b: Column) -> Column:
     """Whether two word arrays differ by at most one word added, dropped or replaced."""
     def common(x: Column, y: Column) -> Column:
@@ -60,23 +65,31 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
             w["line_no"].alias("line_no"), w["h1"].alias("h1"), w["h2"].alias("h2"),
             F.split(F.get(texts, w["line_no"]), " ").alias("words")))).alias("w"))
         .select("doc_id", "w.*").where(F.xxhash64(F.array_join("words", " ")) == F.col("h1"))
-        .dropDuplicates(_ID))
-    whole = F.aggregate("hashes", F.lit(0).cast("decimal(38,0)"), lambda total, h: total + h)
-    hashed = found.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w).cast("decimal(20,0)")))
-    hashed = hashed.withColumn("whole", whole)
-    left_out = F.transform("hashes", lambda h, i: F.struct(
-        F.xxhash64(F.col("whole") - h).alias("variant"), i.alias("gap")))
-    # a gap of -1 joins whole lines with those that have one word more
-    both = F.concat(left_out, F.transform(left_out, lambda v: F.struct(v["variant"].alias("variant"), F.lit(-1).alias("gap"))),
-                    F.array(F.struct(F.xxhash64("whole").alias("variant"), F.lit(-1).alias("gap"))))
-    place = F.struct("doc_id", "line_no", *_ID)
-    variants = hashed.select(place.alias("place"), F.explode(F.array_distinct(both)).alias("v")).select("place", "v.*")
-    earliest = variants.groupBy("variant", "gap").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    pairs = (variants.join(earliest, ["variant", "gap"]).where("first < place")
-             .select("place.h1", "place.h2", F.col("first.h1").alias("e1"), F.col("first.h2").alias("e2")).distinct())
-    words = found.select(*_ID, "words")
-    earlier = found.select(F.col("h1").alias("e1"), F.col("h2").alias("e2"), F.col("words").alias("earlier"))
-    return (pairs.join(words, _ID).join(earlier, ["e1", "e2"])
+        .dropDuplicates(_ID).withColumn("place", _place()))
+
+    # the hashes' halves are added up apart, so that sums stay exact
+    def low(h: Column) -> Column:
+        return h.bitwiseAND(0xFFFFFFFF)
+
+    def high(h: Column) -> Column:
+        return F.shiftrightunsigned(h, 32)
+
+    zero = F.lit(0).cast("long")
+    hashed = (found.select("place", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+              .withColumn("low", F.aggregate("hashes", zero, lambda total, h: total + low(h)))
+              .withColumn("high", F.aggregate("hashes", zero, lambda total, h: total + high(h)))
+              .withColumn("left_out", F.transform(
+                  "hashes", lambda h: F.xxhash64(F.col("low") - low(h), F.col("high") - high(h)))))
+    # lines with a word replaced share a variant and its gap; gap -1 joins a whole line and those with a word more
+    replaced = hashed.select("place", F.posexplode("left_out").alias("gap", "variant"))
+    added = hashed.select("place", F.lit(-1).alias("gap"), F.explode(F.array_distinct(
+        F.concat("left_out", F.array(F.xxhash64("low", "high"))))).alias("variant"))
+    variants = replaced.unionByName(added)
+    earliest = (variants.groupBy("variant", "gap").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+                .where("n > 1").drop("n"))
+    pairs = variants.join(earliest, ["variant", "gap"]).where("first < place").select("place", "first").distinct()
+    earlier = found.select(F.col("place").alias("first"), F.col("words").alias("earlier"))
+    return (pairs.join(found.select("place", *_ID, "words"), "place").join(earlier, "first")
             .where(one_edit_apart(F.col("words"), F.col("earlier"))).select(*_ID).distinct())
 
 
@@ -90,8 +103,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     lines = checkpointed(lines.select(
         "doc_id", "version", "line_no", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
         *[F.when(F.col("n_words") >= min_words, F.expr(e)).alias(name) for name, e in _ENDS.items()]))
-    # document and line in one number, which hash aggregation can keep the least of
-    place = (F.col("doc_id").cast("decimal(19,0)") * _LINES + F.col("line_no")).cast("decimal(38,0)")
+    place = _place()
     firsts = checkpointed(lines.groupBy(*_ID).agg(
         F.min(place).alias("first"), F.min("doc_id").alias("doc_id"), F.count("*").alias("n"),
         *[F.min(end).alias(end) for end in _ENDS]))
