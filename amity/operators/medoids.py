@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from amity.functions.hashing import unit_hash
+
 DEFAULT_BLOCK = 1024
 
 # The NumPy kernels below run in Python workers; ship them by value so the
@@ -221,7 +223,7 @@ def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol
         if prune is None:
             prune = (sizes.agg(F.max("_distinct")).collect()[0][0] or 0) > PRUNE_ABOVE
         if prune:
-            u = (F.pmod(F.xxhash64(*cols, F.lit(7)), F.lit(1_000_003)) / F.lit(1_000_003.0))
+            u = unit_hash(*cols, F.lit(7))
             tagged = weighted.join(sizes, group_cols)
             sampled = tagged.where(u < F.lit(float(sample_per_group)) / F.col("_distinct"))
             sample_costs = distance_sums(sampled.select(*group_cols, *cols), weighted, group_cols, cols, "_w",

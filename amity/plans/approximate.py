@@ -29,28 +29,20 @@ def approx_daily_visitors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_visitors")))
 
 
-def approx_top_pages(logs: DataFrame, share: float = 0.01, slack: float = 0.5,
-                     max_candidates: int = 10_000) -> DataFrame:
+def approx_top_pages(logs: DataFrame, share: float = 0.01, slack: float = 0.5) -> DataFrame:
     """(page_id, est_visits) for every page drawing at least ``share`` of all visits.
 
     Pages are first ranked by raw row counts (partial sums, no shuffle of
     rows); any page at or above ``share * (1 - slack / 2)`` of the estimated
     visit total is a candidate.  Candidates are recounted exactly on distinct
-    visits, and those still above that line are returned.  The candidate set
-    is at most 1 / (share * (1 - slack / 2)) pages when there are no copies; it
-    is checked against ``max_candidates`` before it is broadcast.
+    visits, and those still above that line are returned.  There are
+    at most about 1 / (share * (1 - slack / 2)) candidates.
     """
     pages = logs.where(F.col("page_id").isNotNull())
     total = pages.agg(F.approx_count_distinct("access_id", 0.01)).collect()[0][0] or 0
     line = share * (1 - slack / 2) * total
-    raw = pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= line)
-    candidates = raw.select("page_id").limit(max_candidates + 1).collect()
-    spark = logs.sparkSession
-    if not candidates:
-        return spark.createDataFrame([], "page_id BIGINT, est_visits BIGINT")
-    ids = spark.createDataFrame([(r[0],) for r in candidates], "page_id BIGINT")
-    side = F.broadcast(ids) if len(candidates) <= max_candidates else ids
-    exact = (pages.join(side, "page_id").groupBy("page_id")
+    candidates = pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= line).select("page_id")
+    exact = (pages.join(candidates, "page_id").groupBy("page_id")
              .agg(F.count_distinct("access_id").alias("est_visits")))
     return exact.where(F.col("est_visits") >= line)
 

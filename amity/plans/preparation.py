@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 
 from amity.functions.vectors import is_valid_vector
 from amity.operators.clustering import MEANS, fit, label
-from amity.operators.relational import friendship_records
 from amity.sources.sinks import write_labelled, write_report
-from amity.sources.tables import upsert
+from amity.sources.tables import INCOMING, upsert
 from amity.sources.text import parse_point_lines, parse_seed_lines, seeds_from_lines
-from amity.workspace import job_dir, read_table, source_stamp, table_path
+from amity.workspace import job_dir, read_parquet_if_exists, read_table, run_dir, source_stamp, table_path
 
 XYZ = ["x", "y", "z"]
 
 
 def run_parse_point_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse every raw point line; valid points go to a clean table, the rest to quarantine."""
-    out = job_dir(spark, "parse_point_lines", base_dir=base_dir)
+    out = run_dir(job_dir(spark, "parse_point_lines", base_dir=base_dir))
     parsed = parse_point_lines(read_table(spark, base_dir, "point_lines"))
     parsed.write.mode("overwrite").parquet(f"{out}/parsed")
     saved = spark.read.parquet(f"{out}/parsed")
@@ -60,7 +59,7 @@ def points_validation(points: DataFrame) -> DataFrame:
 def run_points_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of usable, incomplete, NaN and repeated rows; writes the usable rows."""
     points = read_table(spark, base_dir, "points")
-    out = job_dir(spark, "points_validation_report", base_dir=base_dir)
+    out = run_dir(job_dir(spark, "points_validation_report", base_dir=base_dir))
     points.where(is_valid_vector(XYZ)).dropDuplicates(["point_id"]) \
         .write.mode("overwrite").parquet(f"{out}/clean_points")
     return points_validation(points)
@@ -94,24 +93,21 @@ def run_kmeans_from_point_files(spark: SparkSession, base_dir: str, seed_file: s
 
 def ingest_access_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(clean visits with their day, unusable rows), one row per access_id each."""
-    visits = logs.dropDuplicates(["access_id"])
     usable = (F.col("user_id").isNotNull() & F.col("page_id").isNotNull()
               & F.col("access_time").isNotNull())
-    clean = visits.where(usable).withColumn("day", F.floor(F.col("access_time") / 1440).cast("int"))
-    return clean, visits.where(~usable)
+    clean = logs.where(usable).dropDuplicates(["access_id"]).withColumn("day", F.floor(F.col("access_time") / 1440).cast("int"))
+    return clean, logs.where(~usable).dropDuplicates(["access_id"])
 
 
 def run_ingest_access_logs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the de-duplicated visit table partitioned by day and quarantine unusable rows.
 
-    Day partitions are replaced as a whole (dynamic partition overwrite), so a
-    re-run or a restart after a failed write leaves each visit exactly once.
+    Every run writes a folder of its own.  Visits are brought together by day, and
+    large days are split, so a day's files follow its size.
     """
-    out = job_dir(spark, "ingest_access_logs", base_dir=base_dir)
+    out = run_dir(job_dir(spark, "ingest_access_logs", base_dir=base_dir))
     clean, bad = ingest_access_logs(read_table(spark, base_dir, "access_logs"))
-    # Sorting each task's rows by day lets the writer keep one file open at a time.
-    (clean.sortWithinPartitions("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{out}/visits"))
+    clean.hint("rebalance", "day").write.partitionBy("day").parquet(f"{out}/visits")
     bad.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/visits").select(
         "access_id", "user_id", "page_id", "access_type", "access_time", "logged_at", "day")
@@ -120,11 +116,11 @@ def run_ingest_access_logs(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------- keyed upserts --
 
 def run_load_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert raw profile rows into a profile table keyed by page_id."""
+    """Upsert raw profile rows into a profile table keyed by page_id; incoming rows replace stored ones."""
     folder = job_dir(spark, "profiles_table", base_dir=base_dir)
     incoming = read_table(spark, base_dir, "profiles").select(
         "page_id", "nickname", "occupation", "country_code", "highest_edu")
-    return upsert(spark, folder, incoming, ["page_id"], lambda cols: F.max(F.struct(*cols)))
+    return upsert(spark, folder, incoming, ["page_id"], lambda cols: F.max(F.struct(INCOMING, *cols)))
 
 
 def latest_record_rule(cols: list[str]):
@@ -146,48 +142,40 @@ def run_latest_associates(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_incremental_degree_update(spark: SparkSession, base_dir: str, batch_minutes: int = 43200) -> DataFrame:
     """Keep the degree table current by merging 30-day batches of friendship records.
 
-    Per batch: records already seen in an earlier batch are removed (anti-join
-    on the record), the new records' endpoint counts are added to the degree
-    table of the previous batch (full outer join), the seen records gain the
-    batch, and the batch is logged.  Logged batches are skipped on a re-run; a
-    batch redone after a stop rewrites the same outputs.
+    Records that no finished step has merged are found by an anti-join, whatever
+    their batch, so rows that arrive late for an old batch count too.  Each batch
+    with such records is one step: its endpoint counts are added to the degree
+    table, its records are stored and the step is logged.  A step that was
+    stopped is not in the log and is done again in the same place.
     """
     from amity.operators.relational import unique_profiles
-    from amity.workspace import read_parquet_if_exists
 
     state = job_dir(spark, "incremental_degree_update", base_dir=base_dir, batch_minutes=batch_minutes)
-    associates = read_table(spark, base_dir, "associates").withColumn(
-        "batch", F.floor(F.col("date_of_relation") / batch_minutes).cast("int"))
-    batches = sorted(r[0] for r in associates.select("batch").distinct().collect())
+    record = ["assoc_id", "id1", "id2"]
     log = read_parquet_if_exists(spark, f"{state}/merged")
-    done = sorted(r[0] for r in log.collect()) if log is not None else []
-    previous = done[-1] if done else None
-    for b in batches:
-        if b in done:
-            continue
-        records = friendship_records(associates.where(F.col("batch") == b))
-        seen = read_parquet_if_exists(spark, f"{state}/records")
-        if seen is not None:
-            records = records.join(seen.where(F.col("batch") < b).select("assoc_id", "id1", "id2"),
-                                   ["assoc_id", "id1", "id2"], "left_anti")
-        records = records.withColumn("batch", F.lit(b))
-        delta = (records.select(F.explode(F.array("id1", "id2")).alias("user_id"))
-                 .where(F.col("user_id").isNotNull()).groupBy("user_id")
-                 .agg(F.count(F.lit(1)).alias("d")))
-        if previous is None:
-            merged = delta.select("user_id", F.col("d").alias("degree"))
-        else:
-            base = spark.read.parquet(f"{state}/degrees/after={previous}")
-            merged = base.join(delta, "user_id", "full").select(
-                "user_id", (F.coalesce("degree", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("long").alias("degree"))
-        merged.write.mode("overwrite").parquet(f"{state}/degrees/after={b}")
-        # Each batch owns one partition folder; a redone batch replaces only its own.
-        records.drop("batch").write.mode("overwrite").parquet(f"{state}/records/batch={b}")
-        spark.createDataFrame([(b,)], "batch INT").write.mode("append").parquet(f"{state}/merged")
-        previous = b
-    if previous is None:
+    step = 0 if log is None else log.agg(F.max("step")).first()[0]
+    batch = F.floor(F.col("date_of_relation") / batch_minutes).cast("int")
+    fresh = read_table(spark, base_dir, "associates").groupBy(*record).agg(F.min(batch).alias("batch"))
+    if step:
+        seen = spark.read.parquet(f"{state}/records").where(F.col("step") <= step).select(*record).alias("seen")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"seen.{c}")) for c in record]
+        fresh = fresh.alias("new").join(seen, same, "left_anti")
+    fresh = fresh.persist()
+    for b in sorted(r[0] for r in fresh.select("batch").distinct().collect()):
+        records = fresh.where(F.col("batch") == b).select(*record)
+        merged = (records.select(F.explode(F.array("id1", "id2")).alias("user_id"))
+                  .where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("degree")))
+        if step:
+            merged = (merged.unionByName(spark.read.parquet(f"{state}/degrees/after={step}"))
+                      .groupBy("user_id").agg(F.sum("degree").alias("degree")))
+        step += 1
+        merged.write.mode("overwrite").parquet(f"{state}/degrees/after={step}")
+        records.write.mode("overwrite").parquet(f"{state}/records/step={step}")
+        spark.createDataFrame([(step, b)], "step INT, batch INT").write.mode("append").parquet(f"{state}/merged")
+    fresh.unpersist()
+    if not step:
         return spark.createDataFrame([], "page_id BIGINT, nickname STRING, degree BIGINT")
-    degrees = spark.read.parquet(f"{state}/degrees/after={previous}").where(F.col("degree") >= 1)
+    degrees = spark.read.parquet(f"{state}/degrees/after={step}").where(F.col("degree") >= 1)
     return (unique_profiles(read_table(spark, base_dir, "profiles"), "nickname")
             .join(degrees.withColumnRenamed("user_id", "page_id"), "page_id")
             .select("page_id", "nickname", "degree"))

@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 from amity.workspace import read_parquet_if_exists
 
 
+#: In an upsert's rule: 1 for incoming rows, 0 for stored ones.
+INCOMING = "_incoming"
+
+
 def latest_version(spark: SparkSession, folder: str) -> int | None:
     log = read_parquet_if_exists(spark, f"{folder}/versions")
     if log is None:
@@ -35,12 +39,14 @@ def upsert(spark: SparkSession, folder: str, incoming: DataFrame, key: list[str]
     """Merge ``incoming`` into the keyed table at ``folder``; return the new version.
 
     ``winner(cols)`` builds an aggregate over the non-key columns whose largest
-    value decides which row of a key survives (it must be a ``max`` of a struct
+    value decides which row of a key survives (it may use the column ``INCOMING``) (it must be a ``max`` of a struct
     ending with all of ``cols``).
     """
     cols = [c for c in incoming.columns if c not in key]
     current = read_keyed(spark, folder)
-    rows = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    rows = incoming.withColumn(INCOMING, F.lit(1))
+    if current is not None:
+        rows = rows.unionByName(current.select(*incoming.columns).withColumn(INCOMING, F.lit(0)))
     merged = rows.groupBy(*key).agg(winner(cols).alias("_w")).select(
         *key, *[F.col(f"_w.{c}").alias(c) for c in cols])
     v = (latest_version(spark, folder) or 0) + 1

@@ -8,11 +8,9 @@ Every job is a streaming DataFrame transformation plus a checkpointed sink:
   folder per batch id, overwritten if the batch is replayed after a failure;
   reading the sink keeps, per key, the row of the latest batch.
 
-Re-sent copies of a visit are identical rows, including ``logged_at``, the
-arrival time.  The stream arrives in ``logged_at`` order, so copies are removed
-with ``dropDuplicatesWithinWatermark`` on ``access_id`` with a watermark on
-``logged_at``: the state for a visit is dropped once arrival time has moved on,
-and a copy arriving later is older than the watermark and is dropped too.
+Re-sent copies of a visit are identical rows that can arrive at any time, in any
+file.  Each visit counts once because every ``access_id`` is kept in the state
+store; RocksDB holds it on disk, so memory stays bounded while the log grows.
 
 The registered runners read the whole table as a stream with
 ``trigger(availableNow=True)``, wait for it to finish and return the sink's
@@ -31,24 +29,25 @@ from amity.sources.schemas import ACCESS_LOGS, POINTS
 from amity.sources.text import seeds_from_lines
 from amity.workspace import job_dir, read_table, table_path
 
-ARRIVAL_SLACK = "1 hour"
+#: Files that one micro-batch takes at most.
+FILES_PER_BATCH = 64
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_table(spark: SparkSession, base_dir: str, name: str, schema, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base_dir: str, name: str, schema,
+                 max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A stored table read as a file stream (a table folder or a single file)."""
     path = table_path(base_dir, name)
     # A one-character class turns the path into a glob matching exactly that
     # name, which the file source accepts for a single file as for a folder.
     pattern = path[:-1] + "[" + path[-1] + "]"
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(pattern)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
 
 
-def unique_visit_stream(visits: DataFrame, slack: str = ARRIVAL_SLACK) -> DataFrame:
-    """Each visit once, with de-duplication state bounded by the arrival watermark."""
-    return visits.withWatermark("logged_at", slack).dropDuplicatesWithinWatermark(["access_id"])
+def unique_visit_stream(visits: DataFrame) -> DataFrame:
+    """Each visit once, however late it or its copies arrive."""
+    return visits.dropDuplicates(["access_id"])
 
 
 def event_time(minutes: Column) -> Column:
@@ -58,8 +57,15 @@ def event_time(minutes: Column) -> Column:
 
 # ------------------------------------------------------------ sinks --
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Chooses the RocksDB state store unless the session names one."""
+    if STATE_STORE not in dict(spark.sparkContext.getConf().getAll()):
+        spark.conf.set(STATE_STORE, ROCKSDB)
+
+
 def run_append(df: DataFrame, folder: str) -> DataFrame:
     """Run an append-mode stream into a file sink until the input is consumed."""
+    _keep_state_on_disk(df.sparkSession)
     q = (df.writeStream.outputMode("append").format("parquet")
          .option("checkpointLocation", f"{folder}/checkpoint").option("path", f"{folder}/sink")
          .trigger(availableNow=True).start())
@@ -69,6 +75,7 @@ def run_append(df: DataFrame, folder: str) -> DataFrame:
 
 def run_batches(df: DataFrame, folder: str, mode: str) -> None:
     """Run an update/complete stream, writing each micro-batch to its own folder."""
+    _keep_state_on_disk(df.sparkSession)
     sink = f"{folder}/sink"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -107,15 +114,17 @@ def hourly_page_visits(visits: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("visits")))
 
 
-def daily_visits_final(visits: DataFrame, lateness: str = "1440 minutes") -> DataFrame:
-    """Visits per day, emitted once event time has moved one day past the day's end.
+def daily_visits_final(visits: DataFrame, lateness: int = 1440) -> DataFrame:
+    """Visits per day, emitted once event time has moved ``lateness`` minutes past the day's end.
 
-    Rows later than the allowed lateness are dropped by the watermark.
+    Rows later than that are dropped by the watermark.  Spark also drops times equal
+    to the watermark, which starts at 0, so the log is moved on by a day and the
+    watermark allows one minute more.
     """
-    timed = visits.where(F.col("access_time").isNotNull()).withColumn("ts", event_time(F.col("access_time")))
-    once = timed.withWatermark("ts", lateness).dropDuplicates(["access_id", "ts"])
+    timed = visits.where(F.col("access_time").isNotNull()).withColumn("ts", event_time(F.col("access_time") + 1440))
+    once = timed.withWatermark("ts", f"{lateness + 1} minutes").dropDuplicates(["access_id", "ts"])
     return (once.groupBy(F.window("ts", "1 day")).agg(F.count(F.lit(1)).alias("visits"))
-            .select((F.unix_seconds(F.col("window.start")) / 86400).cast("int").alias("day"), "visits"))
+            .select((F.unix_seconds(F.col("window.start")) / 86400 - 1).cast("int").alias("day"), "visits"))
 
 
 def user_page_visits(visits: DataFrame) -> DataFrame:

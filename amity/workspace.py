@@ -11,25 +11,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-
-def _code_version() -> str:
-    """A digest of this package's source, so saved job state is never reused
-    across code versions that might compute it differently."""
-    import pathlib
-
-    digest = hashlib.sha1()
-    root = pathlib.Path(__file__).parent
-    for path in sorted(root.rglob("*.py")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
-_CODE_VERSION = _code_version()
+#: Raise this when saved state changes its form or meaning, so that jobs start anew.
+STATE_VERSION = 1
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -49,7 +38,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fingerprint(**params) -> str:
     """A short stable name for a job's inputs and parameters."""
-    text = json.dumps({"v": _CODE_VERSION, **params}, sort_keys=True, default=str)
+    text = json.dumps({"v": STATE_VERSION, **params}, sort_keys=True, default=str)
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -66,6 +55,11 @@ def job_dir(spark: SparkSession, job: str, **params) -> str:
     return f"{checkpoint_root(spark)}/amity/{namespace}/{job}/{fingerprint(**params)}"
 
 
+def run_dir(folder: str) -> str:
+    """A new folder inside ``folder``, so that a run never replaces what an earlier one returned."""
+    return f"{folder}/run={uuid.uuid4().hex}"
+
+
 def read_parquet_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there yet."""
     try:
@@ -92,7 +86,8 @@ def save_result(df: DataFrame, out_dir: str, csv: bool = True) -> DataFrame:
     """
     from amity.sources.sinks import write_csv
 
-    df.write.mode("overwrite").parquet(f"{out_dir}/table")
+    out_dir = run_dir(out_dir)
+    df.write.parquet(f"{out_dir}/table")
     saved = df.sparkSession.read.parquet(f"{out_dir}/table")
     if csv:
         write_csv(saved, f"{out_dir}/csv")
