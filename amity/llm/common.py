@@ -29,6 +29,12 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def unit_hash(*cols) -> Column:
-    """A repeatable pseudo-random number in [0, 1) with 53 bits."""
-    return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))
+def set_aside(docs: DataFrame, *own: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with only the columns ``own`` under their names, and the columns that restore it.
+
+    The others travel in one struct, so that their names cannot clash with an operator's.
+    """
+    others = {c: f"c{i}" for i, c in enumerate(docs.columns) if c not in own}
+    packed = F.struct(F.lit(0).alias("none"), *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+    return docs.select(*own, packed.alias("_others")), [
+        F.col(c) if c in own else F.col(f"_others.{others[c]}").alias(c) for c in docs.columns]

@@ -21,7 +21,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm.common import checkpointed, small_side
+from amity.llm.common import checkpointed, set_aside, small_side
 from amity.workspace import read_table
 
 MIN_WORDS = 10
@@ -94,7 +94,11 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with shortened ``text``, and ``_dropped``, the positions of the lines that went."""
+    """``docs`` with shortened ``text``, and ``_dropped``, the positions of the lines that went.
+
+    A column that is already called ``_dropped`` is replaced.
+    """
+    docs, restored = set_aside(docs.drop("_dropped"), "doc_id", "text")
     line = F.col("line")
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     lines = (docs.select("doc_id", F.xxhash64("text").alias("version"),
@@ -120,7 +124,7 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
     shorter = F.array_join(F.transform(F.array_sort(kept), lambda i: F.get(all_lines, i)), "\n")
     return (docs.withColumn("version", F.xxhash64("text")).join(dropped, ["doc_id", "version"], "left")
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(shorter))
-            .select(*docs.columns, F.coalesce("_dropped", F.array().cast("array<int>")).alias("_dropped")))
+            .select(*restored, F.coalesce("_dropped", F.array().cast("array<int>")).alias("_dropped")))
 
 
 def run_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from amity.llm.common import WORD, checkpointed, text_or_empty, unit_hash
+from amity.functions.hashing import unit_hash
+from amity.llm.common import WORD, checkpointed, set_aside, text_or_empty
 from amity.workspace import read_table
 
 #: Rounding tries this many offsets per source and keeps the best.
@@ -149,8 +150,13 @@ def _thresholds(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copies: int = 3,
                 tolerance: float = 1e-4) -> DataFrame:
-    """``docs`` with ``_mix``: a struct of size, source_size, target and copies."""
-    sized = docs.withColumn("_size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
+    """``docs`` with ``_mix``: a struct of size, source_size, target and copies.
+
+    A column that already has this name is replaced.
+    """
+    docs = docs.drop("_mix")
+    own, restored = set_aside(docs, "doc_id", "source", "text")
+    sized = own.withColumn("_size", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long"))
     facts = checkpointed(sized.select("source", F.col("_size").alias("size"),
                                       unit_hash("doc_id").alias("luck")))
     counts = facts.groupBy("source", "size").agg(F.count("*").alias("n"))
@@ -175,7 +181,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_copie
                        F.col("source").eqNullSafe(F.col("_source")) & (F.col("_size") == F.col("_n")))
             .withColumn("_mix", F.struct("_mix.size", "_mix.source_size", "_mix.target",
                                          (F.col("_mix.base") + F.coalesce(extra, F.lit(0))).alias("copies")))
-            .select(*docs.columns, "_mix"))
+            .select(*restored, "_mix"))
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

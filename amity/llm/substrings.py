@@ -19,9 +19,6 @@ empty.  Matches never cross documents, and lengths and positions count UTF-8 byt
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession

@@ -40,7 +40,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def repeat_by_source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the source mix takes it."""
     return (mix_sources(docs).where("_mix.copies > 0")
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies"))))
+            .withColumn("_mix", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_mix.copies"))))
             .select(*docs.columns))
 
 
