@@ -179,19 +179,38 @@ def run_label_points_with_saved_centers(spark, base_dir, seed_file=SAVED_CENTERS
         "point_id", "cluster_id", "distance")
 
 
-def run_kmeans_seed_sweep(spark, base_dir,
-                          seed_files=("kseed_3.csv", "kseed_5.csv", "kseed_10.csv", "kseed_far_3.csv")):
-    """The converging k-means from each seed file: rounds, final K and squared error."""
-    rows = usable_rows(spark, base_dir, POINTS)
+def seed_sweep(rows: DataFrame, cols: list[str], seeds_by_file: dict[str, list[list[float]]]) -> DataFrame:
+    """The converging k-means from each seed set: rounds, final K and squared error.
+
+    All fits share one stored copy of the rows.
+    """
+    rows = rows.select(*cols).persist()
     out = []
-    for sf in seed_files:
-        f = fit_table(spark, base_dir, POINTS, sf, MEANS)
-        sse = sum_squared_error(rows, list(POINTS.cols), f.centers)
-        out.append((sf, f.rounds[0].input_k, len(f.centers), f.iterations, f.converged, sse))
-    return spark.createDataFrame(
+    for seed_file, seeds in seeds_by_file.items():
+        f = fit(rows, cols, seeds, MEANS, MAX_ITER, TOL)
+        out.append((seed_file, len(seeds), len(f.centers), f.iterations, f.converged,
+                    sum_squared_error(rows, cols, f.centers)))
+    rows.unpersist()
+    return rows.sparkSession.createDataFrame(
         out, "seed_file STRING, seeds INT, final_k INT, iterations INT, converged BOOLEAN, sse DOUBLE")
 
 
+def run_kmeans_seed_sweep(spark, base_dir,
+                          seed_files=("kseed_3.csv", "kseed_5.csv", "kseed_10.csv", "kseed_far_3.csv")):
+    """How the clustering of the points depends on the number of seeds."""
+    return seed_sweep(usable_rows(spark, base_dir, POINTS), list(POINTS.cols),
+                      {name: seeds_of(spark, base_dir, name) for name in seed_files})
+
+
+def run_college_kmeans_seed_sweep(spark, base_dir, prefix: str = "college_sweep_"):
+    """How the clustering of the colleges depends on the number of seeds."""
+    lines = read_table(spark, base_dir, "seed_sets").where(F.col("seed_file").startswith(prefix))
+    names = sorted(r[0] for r in lines.select("seed_file").distinct().collect())
+    seeds = {COLLEGE_SEEDS: seeds_of(spark, base_dir, COLLEGE_SEEDS)}
+    return seed_sweep(usable_rows(spark, base_dir, COLLEGES), list(COLLEGES.cols),
+                      seeds | {name: seeds_from_lines(lines, name) for name in names})
+
+
 def run_kmeans_cluster_stats(spark, base_dir):
     """Size, squared error and distance spread of every final k-means cluster."""
     f, labelled = final_labels(spark, base_dir, dist_col="d")
