@@ -7,6 +7,10 @@ similarity of two sets is the documents' likeness.
 
 A document without any spot, null and empty text included, has one signature that
 stands for its whole text.  Equal texts have equal fingerprints.
+
+Similar documents are found without comparing all pairs.  Two sets can only reach the
+wanted similarity if their lengths are close and they share one of their few rarest
+signatures, so sets meet in buckets of one length range and one such signature.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from amity.llm.common import text_or_empty
+from amity.llm.common import checkpointed, small_side, text_or_empty
+from amity.llm.components import connected_components
 from amity.workspace import read_table
 
 #: Very common words of English, German, French and Spanish.
@@ -30,6 +35,13 @@ REACH = 8
 #: Neighbouring documents are brought together in at most this many ranges of ids.
 RANGES = 10_000
 DOCS_PER_RANGE = 500
+#: Least Jaccard similarity of near duplicates.
+SIMILARITY = 0.8
+#: A signature in more than this share of all sets is common, and chosen last to look for partners.
+COMMON = 0.001
+#: Buckets are compared pair by pair once they hold at most this many open pairs per entry.
+OPEN_PAIRS = 4
+_BUCKET = ["signature", "lengths"]
 
 
 def signatures(text: Column) -> Column:
@@ -81,11 +93,95 @@ def with_next(docs: DataFrame) -> DataFrame:
             .withColumn("next_found", F.lead("found").over(falling)).where("NOT copy"))
 
 
+def _bucketed(sets: DataFrame, least: float) -> DataFrame:
+    """``id``, ``size``, ``signature``, ``lengths`` and ``guest`` for every bucket that a set belongs to.
+
+    Sets of similar lengths lie in one length range or in two neighbouring ones, so
+    each set is also a guest in the range above its own.
+    """
+    every = sets.select("id", F.size("found").alias("size"), F.explode("found").alias("signature"))
+    many = sets.count() * COMMON
+    common = small_side(checkpointed(every.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > many)))
+    rarest_first = (every.join(common, "signature", "left").groupBy("id", "size")
+                    .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "signature")))
+                         .alias("ordered")))
+    enough = (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int")
+    lengths = F.floor(F.log("size") / -F.log(F.lit(least)) + 1e-9)
+    return (rarest_first.select("id", "size", F.explode(F.slice("ordered", 1, enough)).alias("o"), lengths.alias("own"))
+            .select("id", "size", "o.signature", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"), "own")
+            .withColumn("lengths", F.col("own") + F.col("guest")).drop("own"))
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Those of the pairs ``a``, ``b`` whose signature sets reach the similarity ``least``."""
+    return (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
+            .join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
+            .where(likeness(F.col("found_a"), F.col("found_b")) >= least).select("a", "b"))
+
+
+def _linked_sets(sets: DataFrame, least: float) -> DataFrame:
+    """``node`` and ``component`` of all sets that similar sets link to others.
+
+    At first each bucket's members are compared with one of them only, another one
+    each time.  This joins large groups of near copies at little cost.  Then
+    members of a bucket that are still apart are compared pair by pair, so no link
+    between two groups is missed.
+    """
+    members = checkpointed(_bucketed(sets, least))
+    shared = members.groupBy(*_BUCKET).agg(F.count("*").alias("n"), F.min("guest").alias("g")).where("n > 1 AND g = 0")
+    members = checkpointed(members.join(shared.select(*_BUCKET), _BUCKET, "left_semi"))
+    entries, before, turn = members.count(), None, 0
+    links = sets.sparkSession.createDataFrame([], "a long, b long")
+    placed = members.withColumn("component", F.col("id"))
+    while True:
+        parts = placed.groupBy(*_BUCKET, "component").agg(F.count("*").cast("double").alias("n"))
+        mixed = checkpointed(parts.groupBy(*_BUCKET).agg(
+            ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open")).where("open > 0"))
+        apart = placed.join(mixed.select(*_BUCKET), _BUCKET, "left_semi")
+        left = mixed.agg(F.sum("open")).first()[0] or 0
+        last = left <= OPEN_PAIRS * entries or (before is not None and left > before / 2)
+        if last:
+            other = apart.select(*_BUCKET, *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "guest", "component")])
+            pairs = apart.join(other, _BUCKET).where(
+                (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
+                & (F.col("guest") + F.col("other_guest") < 2)
+                & (F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9)
+            ).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+        else:
+            leader = apart.groupBy(*_BUCKET).agg(
+                F.min(F.struct(F.xxhash64(F.lit(turn), "id"), "id")).getField("id").alias("b"))
+            pairs = apart.join(leader, _BUCKET).where("id != b").select(F.col("id").alias("a"), "b")
+        links = checkpointed(links.unionByName(_similar(pairs, sets, least)))
+        linked = connected_components(links)
+        if last:
+            return linked
+        placed = checkpointed(members.join(linked.withColumnRenamed("node", "id"), "id", "left")
+                              .withColumn("component", F.coalesce("component", "id")))
+        before, turn = left, turn + 1
+
+
+def near_duplicates(fingerprints: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """``fingerprints`` with ``component_id``, the smallest ``doc_id`` that a chain of similar documents reaches.
+
+    The signature sets are in column ``found``.  Documents with equal sets count as one in the search.
+    """
+    marks = {"h1": F.xxhash64("found"), "h2": F.xxhash64(F.lit(1), "found")}
+    sets = checkpointed(fingerprints.groupBy("found").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+                        .withColumns(marks | {"id": F.monotonically_increasing_id()}))
+    grouped = sets.select("id", "h1", "h2", "first", "n").join(
+        _linked_sets(sets, least).withColumnRenamed("node", "id"), "id", "left")
+    lowest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("lowest"))
+    labels = small_side(checkpointed(grouped.join(lowest, "component", "left").where("n > 1 OR lowest IS NOT NULL")
+                                     .select("h1", "h2", F.coalesce("lowest", "first").alias("component_id"))))
+    return (fingerprints.drop("component_id").withColumns(marks).join(labels, ["h1", "h2"], "left").drop("h1", "h2")
+            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+
+
 def run_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they are.
 
     The edited copy ends with the start of the next document in place of its own
-    last third.
+    last third.  ``component_id`` is the smallest id among a document's near duplicates.
     """
     rows = with_next(read_table(spark, folder, "documents"))
     third = F.expr("n_chars div 3").cast("int")
@@ -93,9 +189,10 @@ def run_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third),
                                              F.substring("next_text", F.lit(1), third)))
               .withColumn("edited_found", signatures(F.col("edited"))))
-    return edited.select(
-        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint_text(F.col("found")).alias("fingerprint"),
-        fingerprint_text(F.col("edited_found")).alias("edited_fingerprint"),
+    compared = checkpointed(edited.select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "found", "edited_found",
         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-        likeness(F.col("found"), F.col("next_found")).alias("near_next"))
+        likeness(F.col("found"), F.col("next_found")).alias("near_next")))
+    return near_duplicates(compared).select(
+        "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("found")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next", "component_id")

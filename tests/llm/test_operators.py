@@ -173,6 +173,24 @@ def test_fingerprints_of_edited_texts(docs, rows):
         assert same.setdefault(r["text"], r["found"]) == r["found"]
 
 
+@pytest.mark.parametrize("open_pairs", [4, 0])
+def test_similar_signature_sets_match_all_pairs(spark, monkeypatch, open_pairs):
+    monkeypatch.setattr(spotsigs, "OPEN_PAIRS", open_pairs)
+    rng = random.Random(8)
+    sets = [set(rng.sample(range(-500, 500), rng.randint(1, 30))) for _ in range(60)]
+    for _ in range(150):  # chains of copies with a few changes each
+        near = set(rng.choice(sets)) ^ set(rng.sample(range(-500, 500), rng.randint(0, 3)))
+        sets.append(near or {1})
+    table = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "doc_id long, found array<int>")
+    found = {r["doc_id"]: r["component_id"] for r in spotsigs.near_duplicates(table).collect()}
+    lowest = list(range(len(sets)))
+    similar = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if len(a & b) >= 0.8 * len(a | b)]
+    for _ in sets:
+        for i, j in similar:
+            lowest[i] = lowest[j] = min(lowest[i], lowest[j])
+    assert found == dict(enumerate(lowest)) and len(set(lowest)) < len(sets) - 50
+
+
 def test_quality_keeps_good_texts(spark, rows):
     rng = random.Random(2)
     texts = [(i, prose(rng, 80)) for i in range(200)] + [(i, prose(rng, 40).replace("a", "#@")) for i in range(200, 240)]
@@ -206,6 +224,7 @@ def test_empty_tables(spark, nothing):
                neighbours.nearest_neighbours(vectors, vectors), substrings.remove_repeated_strings(nothing),
                language.predict_languages(nothing, language.learn_languages(nothing)),
                lines.drop_repeated_lines(nothing), simhash.near_duplicates(nothing), spotsigs.with_next(nothing),
+               spotsigs.near_duplicates(spark.createDataFrame([], "doc_id long, found array<int>")),
                quality.resample(nothing, labels), personal_data.personal_data(nothing)]
     assert [r.count() for r in results] == [0] * len(results)
 
