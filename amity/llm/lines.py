@@ -6,7 +6,7 @@ replaced and both have at least ``min_words`` words.
 
 Near lines are found in their deletion neighbourhoods: each line is listed under
 the hash of its words with any one of them left out, and lines that share such a
-variant are compared word by word with the earliest line there.  One edit leaves
+variant are compared word by word with the earliest partner there.  One edit leaves
 the front or the back of a line whole, so only lines that share an end with another
 one are listed at all.
 
@@ -16,6 +16,7 @@ document id keep or lose the same lines where their texts are equal.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -74,23 +75,51 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     def high(h: Column) -> Column:
         return F.shiftrightunsigned(h, 32)
 
+    # a line is summed up by the hashes of its neighbouring words, so that leaving out one word changes three of them
     zero = F.lit(0).cast("long")
-    hashed = (found.select("place", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
-              .withColumn("low", F.aggregate("hashes", zero, lambda total, h: total + low(h)))
-              .withColumn("high", F.aggregate("hashes", zero, lambda total, h: total + high(h)))
-              .withColumn("left_out", F.transform(
-                  "hashes", lambda h: F.xxhash64(F.col("low") - low(h), F.col("high") - high(h)))))
+    padded = F.concat(F.array(zero), F.transform("words", lambda w: F.xxhash64(w)), F.array(zero))
+    hashed = (found.select("place", padded.alias("p"))
+              .withColumn("links", F.zip_with("p", F.slice("p", 2, F.size("p")), lambda x, y: F.xxhash64(x, y)))
+              .withColumn("low", F.aggregate("links", zero, lambda total, h: total + low(h)))
+              .withColumn("high", F.aggregate("links", zero, lambda total, h: total + high(h)))
+              # the last link has no second word
+              .withColumn("low", F.col("low") - low(F.element_at("links", -1)))
+              .withColumn("high", F.col("high") - high(F.element_at("links", -1))))
+
+    def without(half: Callable[[Column], Column], total: str, i: Column) -> Column:
+        bridge = F.xxhash64(F.get("p", i), F.get("p", i + 2))
+        return F.col(total) - half(F.get("links", i)) - half(F.get("links", i + 1)) + half(bridge)
+
+    hashed = hashed.select("place", F.xxhash64("low", "high").alias("all"), F.transform(
+        F.sequence(F.lit(0), F.size("p") - 3),
+        lambda i: F.xxhash64(without(low, "low", i), without(high, "high", i))).alias("left_out"))
     # lines with a word replaced share a variant and its gap; gap -1 joins a whole line and those with a word more
-    replaced = hashed.select("place", F.posexplode("left_out").alias("gap", "variant"))
-    added = hashed.select("place", F.lit(-1).alias("gap"), F.explode(F.array_distinct(
-        F.concat("left_out", F.array(F.xxhash64("low", "high"))))).alias("variant"))
-    variants = replaced.unionByName(added)
-    earliest = (variants.groupBy("variant", "gap").agg(F.min("place").alias("first"), F.count("*").alias("n"))
-                .where("n > 1").drop("n"))
-    pairs = variants.join(earliest, ["variant", "gap"]).where("first < place").select("place", "first").distinct()
+    replaced = hashed.select("place", F.lit(False).alias("whole"), F.posexplode("left_out").alias("gap", "variant"))
+    added = hashed.select("place", F.explode(F.array_distinct("left_out")).alias("variant")).withColumn(
+        "whole", F.lit(False)).unionByName(hashed.select("place", F.col("all").alias("variant"), F.lit(True).alias("whole")))
+    variants = replaced.unionByName(added.withColumn("gap", F.lit(-1)))
+    earliest = (variants.groupBy("variant", "gap").agg(
+        F.min(F.when(~F.col("whole"), F.col("place"))).alias("first_cut"),
+        F.min(F.when(F.col("whole"), F.col("place"))).alias("first_whole"), F.count("*").alias("n"))
+        .where("n > 1 AND (gap >= 0 OR first_cut != first_whole)").drop("n"))
+    partner = F.when(F.col("whole") | (F.col("gap") >= 0), F.col("first_cut")).otherwise(F.col("first_whole"))
+    pairs = variants.join(earliest, ["variant", "gap"]).withColumn("first", partner).where("first < place")
     earlier = found.select(F.col("place").alias("first"), F.col("words").alias("earlier"))
-    return (pairs.join(found.select("place", *_ID, "words"), "place").join(earlier, "first")
-            .where(one_edit_apart(F.col("words"), F.col("earlier"))).select(*_ID).distinct())
+
+    def compared(candidates: DataFrame) -> DataFrame:
+        return (candidates.join(found.select("place", *_ID, "words"), "place").join(earlier, "first")
+                .withColumn("near", one_edit_apart(F.col("words"), F.col("earlier"))))
+
+    judged = checkpointed(compared(pairs.select("place", "first", "variant", "gap", "whole"))
+                          .select("place", *_ID, "variant", "gap", "whole", "near"))
+    near = judged.where("near").select(*_ID).distinct()
+    # the same neighbours in another order share a variant too; lines that met such a one are compared with all there
+    misled = judged.where("NOT near").join(near, _ID, "left_anti").select("place", "variant", "gap", "whole")
+    if misled.isEmpty():
+        return near
+    others = variants.select("variant", "gap", F.col("place").alias("first"), F.col("whole").alias("other_whole"))
+    rest = misled.join(others, ["variant", "gap"]).where("first < place AND (gap >= 0 OR whole != other_whole)")
+    return near.unionByName(compared(rest.select("place", "first").distinct()).where("near").select(*_ID)).distinct()
 
 
 def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

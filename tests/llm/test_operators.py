@@ -147,6 +147,34 @@ def test_lines_keep_the_earliest(spark):
                      8: texts[-1][1]}
 
 
+def test_near_lines_match_all_pairs(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(25):
+        base = [rng.choice("abc") + rng.choice("xyz") for _ in range(rng.randint(10, 14))]
+        # the same pairs of neighbours in another order
+        swapped = [*base[:4], "and", "p", "and", "q", "and", *base[4:]]
+        family = [base, swapped, [{"p": "q", "q": "p"}.get(w, w) for w in swapped]]
+        for _ in range(12):
+            words = list(rng.choice(family[:3]))
+            at = rng.randrange(len(words))
+            words[at:at + rng.randint(0, 1)] = rng.choice([[], ["new"], ["and"]])
+            family.append(words)
+        rng.shuffle(family)
+        texts += family
+    rng.shuffle(texts)
+    expected = {}
+    for i, b in enumerate(texts):
+        def near(a: list[str]) -> bool:
+            front = next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+            return any(a[front + m:] == b[front + n:] for m, n in ((0, 0), (0, 1), (1, 0), (1, 1)))
+
+        expected[i] = any(a == b or (min(len(a), len(b)) >= 10 and near(a)) for a in texts[:i])
+    found = lines.drop_repeated_lines(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r["doc_id"]: r["text"] == "" for r in found.collect()} == expected
+
+
 @pytest.mark.parametrize("bucket", [4096, 2])
 def test_simhash_links_match_all_pairs(spark, docs, rows, bucket):
     found = {r["doc_id"]: r for r in simhash.near_duplicates(docs, bucket=bucket).collect()}
