@@ -37,10 +37,10 @@ RANGES = 10_000
 DOCS_PER_RANGE = 500
 #: Least Jaccard similarity of near duplicates.
 SIMILARITY = 0.8
-#: A signature in more than this share of all sets is common, and chosen last to look for partners.
-COMMON = 0.001
 #: Buckets are compared pair by pair once they hold at most this many open pairs per entry.
-OPEN_PAIRS = 4
+OPEN_PAIRS = 1
+#: Or once a comparison with one member each leaves more than this share of the open pairs.
+WORTHWHILE = 0.75
 _BUCKET = ["signature", "lengths"]
 
 
@@ -94,21 +94,23 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def _bucketed(sets: DataFrame, least: float) -> DataFrame:
-    """``id``, ``size``, ``signature``, ``lengths`` and ``guest`` for every bucket that a set belongs to.
+    """``id``, ``size``, ``private`` (share of signatures no other set has) and the bucket, for every bucket that a set belongs to.
 
     Sets of similar lengths lie in one length range or in two neighbouring ones, so
-    each set is also a guest in the range above its own.
+    each set is also a guest in the range above its own.  Signatures that no other set
+    has are the rarest of all, and need no bucket.
     """
     every = sets.select("id", F.size("found").alias("size"), F.explode("found").alias("signature"))
-    many = sets.count() * COMMON
-    common = small_side(checkpointed(every.groupBy("signature").agg(F.count("*").alias("n")).where(F.col("n") > many)))
-    rarest_first = (every.join(common, "signature", "left").groupBy("id", "size")
+    shared = small_side(checkpointed(every.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")))
+    rarest_first = (every.join(shared, "signature", "left").groupBy("id", "size")
                     .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "signature")))
                          .alias("ordered")))
     enough = (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int")
     lengths = F.floor(F.log("size") / -F.log(F.lit(least)) + 1e-9)
-    return (rarest_first.select("id", "size", F.explode(F.slice("ordered", 1, enough)).alias("o"), lengths.alias("own"))
-            .select("id", "size", "o.signature", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"), "own")
+    private = F.size(F.filter("ordered", lambda o: o["n"] == 0)) / F.col("size")
+    return (rarest_first.select("id", "size", private.alias("private"), F.explode(F.slice("ordered", 1, enough)).alias("o"), lengths.alias("own"))
+            .select("id", "size", "private", "o.*", "own").where("n > 0")
+            .select("id", "size", "private", "signature", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"), "own")
             .withColumn("lengths", F.col("own") + F.col("guest")).drop("own"))
 
 
@@ -139,17 +141,21 @@ def _linked_sets(sets: DataFrame, least: float) -> DataFrame:
             ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("open")).where("open > 0"))
         apart = placed.join(mixed.select(*_BUCKET), _BUCKET, "left_semi")
         left = mixed.agg(F.sum("open")).first()[0] or 0
-        last = left <= OPEN_PAIRS * entries or (before is not None and left > before / 2)
+        last = left <= OPEN_PAIRS * entries or (before is not None and left > before * WORTHWHILE)
         if last:
-            other = apart.select(*_BUCKET, *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "guest", "component")])
+            other = apart.select(*_BUCKET, *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "private", "guest", "component")])
+            # two sets share at most what either has beside its private signatures
+            most = F.least(F.col("size") * (1 - F.col("private")), F.col("other_size") * (1 - F.col("other_private")))
             pairs = apart.join(other, _BUCKET).where(
                 (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
                 & (F.col("guest") + F.col("other_guest") < 2)
                 & (F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9)
+                & (most * (1 + least) >= (F.col("size") + F.col("other_size")) * least - 1e-6)
             ).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
         else:
-            leader = apart.groupBy(*_BUCKET).agg(
-                F.min(F.struct(F.xxhash64(F.lit(turn), "id"), "id")).getField("id").alias("b"))
+            # the original of many copies has few signatures of its own, and is nearer to them than they are to each other
+            central = F.col("private") if turn == 0 else F.xxhash64(F.lit(turn), "id")
+            leader = apart.groupBy(*_BUCKET).agg(F.min(F.struct(central, "id")).getField("id").alias("b"))
             pairs = apart.join(leader, _BUCKET).where("id != b").select(F.col("id").alias("a"), "b")
         links = checkpointed(links.unionByName(_similar(pairs, sets, least)))
         linked = connected_components(links)

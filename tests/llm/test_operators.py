@@ -201,7 +201,7 @@ def test_fingerprints_of_edited_texts(docs, rows):
         assert same.setdefault(r["text"], r["found"]) == r["found"]
 
 
-@pytest.mark.parametrize("open_pairs", [4, 0])
+@pytest.mark.parametrize("open_pairs", [1, 0])
 def test_similar_signature_sets_match_all_pairs(spark, monkeypatch, open_pairs):
     monkeypatch.setattr(spotsigs, "OPEN_PAIRS", open_pairs)
     rng = random.Random(8)
