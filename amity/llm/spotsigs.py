@@ -37,11 +37,16 @@ RANGES = 10_000
 DOCS_PER_RANGE = 500
 #: Least Jaccard similarity of near duplicates.
 SIMILARITY = 0.8
+#: Members of a bucket that all others in it are compared with in one turn.
+LEADERS = 8
 #: Buckets are compared pair by pair once they hold at most this many open pairs per entry.
 OPEN_PAIRS = 1
-#: Or once a comparison with one member each leaves more than this share of the open pairs.
+#: Or once a turn leaves more than this share of the open pairs.
 WORTHWHILE = 0.75
 _BUCKET = ["signature", "lengths"]
+#: Four 64-bit words; a bit tells whether an odd number of signatures falls on it.
+_PARITY = {f"parity{w}": f"aggregate(found, 0L, (bits, s) -> IF(shiftright(s, 6) & 3 = {w}, bits ^ shiftleft(1L, s & 63), bits))"
+           for w in range(4)}
 
 
 def signatures(text: Column) -> Column:
@@ -94,7 +99,7 @@ def with_next(docs: DataFrame) -> DataFrame:
 
 
 def _bucketed(sets: DataFrame, least: float) -> DataFrame:
-    """``id``, ``size``, ``private`` (share of signatures no other set has) and the bucket, for every bucket that a set belongs to.
+    """``id``, ``size``, ``private`` (number of signatures no other set has) and the bucket, for every bucket that a set belongs to.
 
     Sets of similar lengths lie in one length range or in two neighbouring ones, so
     each set is also a guest in the range above its own.  Signatures that no other set
@@ -102,39 +107,54 @@ def _bucketed(sets: DataFrame, least: float) -> DataFrame:
     """
     every = sets.select("id", F.size("found").alias("size"), F.explode("found").alias("signature"))
     shared = small_side(checkpointed(every.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1")))
-    rarest_first = (every.join(shared, "signature", "left").groupBy("id", "size")
-                    .agg(F.array_sort(F.collect_list(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "signature")))
-                         .alias("ordered")))
-    enough = (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1).cast("int")
+    rarest_first = (every.join(shared, "signature").groupBy("id", "size")
+                    .agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("ordered"))
+                    .withColumn("private", F.col("size") - F.size("ordered")))
+    enough = (F.col("size") - F.ceil(F.col("size") * least - 1e-9) + 1 - F.col("private")).cast("int")
     lengths = F.floor(F.log("size") / -F.log(F.lit(least)) + 1e-9)
-    private = F.size(F.filter("ordered", lambda o: o["n"] == 0)) / F.col("size")
-    return (rarest_first.select("id", "size", private.alias("private"), F.explode(F.slice("ordered", 1, enough)).alias("o"), lengths.alias("own"))
-            .select("id", "size", "private", "o.*", "own").where("n > 0")
-            .select("id", "size", "private", "signature", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"), "own")
+    return (rarest_first.where(enough > 0)
+            .select("id", "size", "private", lengths.alias("own"), F.explode(F.slice("ordered", 1, enough)).alias("o"))
+            .select("id", "size", "private", "o.signature", "own", F.explode(F.array(F.lit(0), F.lit(1))).alias("guest"))
             .withColumn("lengths", F.col("own") + F.col("guest")).drop("own"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Those of the pairs ``a``, ``b`` whose signature sets reach the similarity ``least``."""
-    return (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
+    pairs = checkpointed(pairs.distinct())
+    ends = small_side(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    wanted = sets.select("id", "found").join(ends, "id", "left_semi")
+    return (pairs.join(wanted.select(F.col("id").alias("a"), F.col("found").alias("found_a")), "a")
+            .join(wanted.select(F.col("id").alias("b"), F.col("found").alias("found_b")), "b")
             .where(likeness(F.col("found_a"), F.col("found_b")) >= least).select("a", "b"))
 
 
+def _may_be_similar(least: float) -> Column:
+    """False only for a set and an ``other_`` one that cannot reach the similarity ``least``, or are linked already."""
+    both = F.col("size") + F.col("other_size")
+    # two sets share at most what either has beside its private signatures
+    most = F.least(F.col("size") - F.col("private"), F.col("other_size") - F.col("other_private"))
+    # each bit in which the parities differ stands for a signature that only one of the two has
+    differing = sum((F.bit_count(F.col(p).bitwiseXOR(F.col(f"other_{p}"))) for p in _PARITY), F.lit(0))
+    return ((F.col("component") != F.col("other_component")) & (most * (1 + least) >= both * least - 1e-6)
+            & (differing * (1 + least) <= both * (1 - least) + 1e-6))
+
+
 def _linked_sets(sets: DataFrame, least: float) -> DataFrame:
     """``node`` and ``component`` of all sets that similar sets link to others.
 
-    At first each bucket's members are compared with one of them only, another one
+    At first each bucket's members are compared with a few of them only, other ones
     each time.  This joins large groups of near copies at little cost.  Then
     members of a bucket that are still apart are compared pair by pair, so no link
     between two groups is missed.
     """
     members = checkpointed(_bucketed(sets, least))
     shared = members.groupBy(*_BUCKET).agg(F.count("*").alias("n"), F.min("guest").alias("g")).where("n > 1 AND g = 0")
-    members = checkpointed(members.join(shared.select(*_BUCKET), _BUCKET, "left_semi"))
+    members = members.join(shared.select(*_BUCKET), _BUCKET, "left_semi")
+    members = checkpointed(members.join(sets.select("id", *[F.expr(e).alias(p) for p, e in _PARITY.items()]), "id"))
     entries, before, turn = members.count(), None, 0
     links = sets.sparkSession.createDataFrame([], "a long, b long")
     placed = members.withColumn("component", F.col("id"))
+    compared = ["id", "size", "private", "guest", "component", *_PARITY]
     while True:
         parts = placed.groupBy(*_BUCKET, "component").agg(F.count("*").cast("double").alias("n"))
         mixed = checkpointed(parts.groupBy(*_BUCKET).agg(
@@ -143,20 +163,18 @@ def _linked_sets(sets: DataFrame, least: float) -> DataFrame:
         left = mixed.agg(F.sum("open")).first()[0] or 0
         last = left <= OPEN_PAIRS * entries or (before is not None and left > before * WORTHWHILE)
         if last:
-            other = apart.select(*_BUCKET, *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "private", "guest", "component")])
-            # two sets share at most what either has beside its private signatures
-            most = F.least(F.col("size") * (1 - F.col("private")), F.col("other_size") * (1 - F.col("other_private")))
-            pairs = apart.join(other, _BUCKET).where(
-                (F.col("id") < F.col("other_id")) & (F.col("component") != F.col("other_component"))
-                & (F.col("guest") + F.col("other_guest") < 2)
-                & (F.least("size", "other_size") >= F.greatest("size", "other_size") * least - 1e-9)
-                & (most * (1 + least) >= (F.col("size") + F.col("other_size")) * least - 1e-6)
-            ).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
+            others = apart.select(*_BUCKET, *[F.col(c).alias(f"other_{c}") for c in compared])
+            wanted = (F.col("id") < F.col("other_id")) & (F.col("guest") + F.col("other_guest") < 2)
         else:
             # the original of many copies has few signatures of its own, and is nearer to them than they are to each other
-            central = F.col("private") if turn == 0 else F.xxhash64(F.lit(turn), "id")
-            leader = apart.groupBy(*_BUCKET).agg(F.min(F.struct(central, "id")).getField("id").alias("b"))
-            pairs = apart.join(leader, _BUCKET).where("id != b").select(F.col("id").alias("a"), "b")
+            chance = F.xxhash64(F.lit(turn), "id")
+            central = F.col("private") / F.col("size") if turn == 0 else chance
+            others = (apart.groupBy(*_BUCKET, F.pmod(chance, F.lit(LEADERS)).alias("seat"))
+                      .agg(F.min_by(F.struct(*compared), F.struct(central, "id")).alias("o"))
+                      .select(*_BUCKET, *[F.col(f"o.{c}").alias(f"other_{c}") for c in compared]))
+            wanted = F.lit(True)
+        pairs = (apart.join(others, _BUCKET).where(wanted & _may_be_similar(least))
+                 .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")))
         links = checkpointed(links.unionByName(_similar(pairs, sets, least)))
         linked = connected_components(links)
         if last:
@@ -171,15 +189,16 @@ def near_duplicates(fingerprints: DataFrame, least: float = SIMILARITY) -> DataF
 
     The signature sets are in column ``found``.  Documents with equal sets count as one in the search.
     """
-    marks = {"h1": F.xxhash64("found"), "h2": F.xxhash64(F.lit(1), "found")}
-    sets = checkpointed(fingerprints.groupBy("found").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-                        .withColumns(marks | {"id": F.monotonically_increasing_id()}))
-    grouped = sets.select("id", "h1", "h2", "first", "n").join(
-        _linked_sets(sets, least).withColumnRenamed("node", "id"), "id", "left")
+    marks = {"_h1": F.xxhash64("found"), "_h2": F.xxhash64(F.lit(1), "found"), "_row": F.monotonically_increasing_id()}
+    rows = checkpointed(fingerprints.drop("component_id").withColumns(marks))
+    classes = checkpointed(rows.groupBy("_h1", "_h2").agg(
+        F.min("_row").alias("id"), F.min("doc_id").alias("first"), F.count("*").alias("n")))
+    sets = rows.select(F.col("_row").alias("id"), "found").join(small_side(classes.select("id")), "id")
+    grouped = classes.join(_linked_sets(sets, least).withColumnRenamed("node", "id"), "id", "left")
     lowest = grouped.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("lowest"))
     labels = small_side(checkpointed(grouped.join(lowest, "component", "left").where("n > 1 OR lowest IS NOT NULL")
-                                     .select("h1", "h2", F.coalesce("lowest", "first").alias("component_id"))))
-    return (fingerprints.drop("component_id").withColumns(marks).join(labels, ["h1", "h2"], "left").drop("h1", "h2")
+                                     .select("_h1", "_h2", F.coalesce("lowest", "first").alias("component_id"))))
+    return (rows.join(labels, ["_h1", "_h2"], "left").drop(*marks)
             .withColumn("component_id", F.coalesce("component_id", "doc_id")))
 
 
@@ -195,10 +214,10 @@ def run_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third),
                                              F.substring("next_text", F.lit(1), third)))
               .withColumn("edited_found", signatures(F.col("edited"))))
-    compared = checkpointed(edited.select(
+    compared = edited.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "found", "edited_found",
         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),
-        likeness(F.col("found"), F.col("next_found")).alias("near_next")))
+        likeness(F.col("found"), F.col("next_found")).alias("near_next"))
     return near_duplicates(compared).select(
         "doc_id", "n_chars", "edited_sha256", fingerprint_text(F.col("found")).alias("fingerprint"),
         fingerprint_text(F.col("edited_found")).alias("edited_fingerprint"), "near_edited", "near_next", "component_id")
