@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from amity.llm.common import checkpointed
 
+#: Edges for each task, so that a small graph is not spread over many tiny files.
+EDGES_PER_TASK = 200_000
+
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     """Points each node's larger (or smaller) neighbours at the smallest node near it."""
@@ -15,7 +18,7 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     lowest = directed.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
     joined = directed.join(lowest, "a")
     if larger:
-        return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        return joined.where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return (joined.select(F.col("b").alias("a"), F.col("low").alias("b"))
             .unionByName(lowest.select("a", F.col("low").alias("b"))).where("a != b").distinct())
 
@@ -36,4 +39,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         seen = mark
+        current = current.coalesce(1 + mark[0] // EDGES_PER_TASK)
         current = checkpointed(_stars(_stars(current, larger=True), larger=False))

@@ -42,7 +42,7 @@ LEADERS = 8
 #: Buckets are compared pair by pair once they hold at most this many open pairs per entry.
 OPEN_PAIRS = 1
 #: Or once a turn leaves more than this share of the open pairs.
-WORTHWHILE = 0.75
+WORTHWHILE = 0.5
 _BUCKET = ["signature", "lengths"]
 #: Four 64-bit words; a bit tells whether an odd number of signatures falls on it.
 _PARITY = {f"parity{w}": f"aggregate(found, 0L, (bits, s) -> IF(shiftright(s, 6) & 3 = {w}, bits ^ shiftleft(1L, s & 63), bits))"
@@ -167,7 +167,7 @@ def _linked_sets(sets: DataFrame, least: float) -> DataFrame:
             wanted = (F.col("id") < F.col("other_id")) & (F.col("guest") + F.col("other_guest") < 2)
         else:
             # the original of many copies has few signatures of its own, and is nearer to them than they are to each other
-            chance = F.xxhash64(F.lit(turn), "id")
+            chance = F.xxhash64(F.lit(turn), "id", "signature")
             central = F.col("private") / F.col("size") if turn == 0 else chance
             others = (apart.groupBy(*_BUCKET, F.pmod(chance, F.lit(LEADERS)).alias("seat"))
                       .agg(F.min_by(F.struct(*compared), F.struct(central, "id")).alias("o"))
@@ -179,7 +179,7 @@ def _linked_sets(sets: DataFrame, least: float) -> DataFrame:
         linked = connected_components(links)
         if last:
             return linked
-        placed = checkpointed(members.join(linked.withColumnRenamed("node", "id"), "id", "left")
+        placed = checkpointed(members.join(small_side(linked.withColumnRenamed("node", "id")), "id", "left")
                               .withColumn("component", F.coalesce("component", "id")))
         before, turn = left, turn + 1
 
