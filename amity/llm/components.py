@@ -39,5 +39,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
         seen = mark
-        current = current.coalesce(1 + mark[0] // EDGES_PER_TASK)
-        current = checkpointed(_stars(_stars(current, larger=True), larger=False))
+        tasks = 1 + mark[0] // EDGES_PER_TASK
+        nearer = _stars(current.coalesce(tasks), larger=True).coalesce(tasks)
+        current = checkpointed(_stars(nearer, larger=False).coalesce(tasks))
