@@ -245,6 +245,40 @@ def test_personal_data_rules_and_looser_spellings(spark):
     assert found[1001]["spans"] == found[1002]["spans"] == []
 
 
+def test_personal_data_in_many_loose_spellings(spark):
+    # all addresses and numbers are made up for the test
+    rng = random.Random(5)
+
+    def card(gap: str, valid: bool = True) -> str:
+        start = "".join(rng.choices("0123456789", k=15))
+        last = next(d for d in "0123456789" if personal_data.luhn(start + d) == valid)
+        return gap.join((start + last)[i:i + 4] for i in range(0, 16, 4))
+
+    def phone(form: str) -> str:
+        return form.format(rng.randrange(200, 999), rng.randrange(200, 999), rng.randrange(10**4))
+
+    def address(at: str, dot: str) -> str:
+        return f"{rng.choice(VOCABULARY)}.{rng.randrange(10, 99)}{at}{rng.choice(VOCABULARY)}{dot}example{dot}com"
+
+    def ip(dot: str, top: int = 255) -> str:
+        return dot.join(str(rng.randint(top - 255, top)) for _ in range(4))
+
+    strict = [lambda: address("@", "."), lambda: ip("."), lambda: card(""), lambda: phone("+1 ({}) {}-{:04d}")]
+    loose = [lambda: address(*rng.choice([(" at ", " dot "), ("(at)", "(dot)")])), lambda: ip(" . "),
+             lambda: card(rng.choice("./")), lambda: phone(rng.choice(["({}) {}-{:04d}", "{}-{}-{:04d}", "{}.{}.{:04d}"]))]
+    wrong = [lambda: "us at example.com", lambda: ip(" . ", 600), lambda: card(".", False), lambda: "12-05-2021"]
+    spans = [(group, kind, make[kind]()) for group, make in enumerate((strict, loose, wrong))
+             for kind in range(4) for _ in range(300)]
+    texts = [(i, f"{prose(rng, 5)} {span} {prose(rng, 3)}") for i, (_, _, span) in enumerate(spans)]
+    found = {r["doc_id"]: [(s["kind"], texts[r["doc_id"]][1][s["start"]:s["end"]]) for s in r["spans"]]
+             for r in personal_data.personal_data(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    for kind in range(4):
+        hits = [sum(found[i] == [(k, span)] for i, (g, k, span) in enumerate(spans) if (g, k) == (group, kind))
+                for group in range(2)]
+        assert hits[0] == 300 and hits[1] >= 290, (kind, hits)
+    assert sum(bool(found[i]) for i, (group, _, _) in enumerate(spans) if group == 2) <= 12
+
+
 def test_empty_tables(spark, nothing):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
