@@ -5,8 +5,12 @@ words after it.  Such chains mark running prose and change only where the prose
 does, so the set of a document's signatures is its fingerprint, and the Jaccard
 similarity of two sets is the documents' likeness.
 
-A document without any spot, null and empty text included, has one signature that
-stands for its whole text.  Equal texts have equal fingerprints.
+The common words are counted in the documents themselves, so any language will do.
+Long stretches without a spot, and texts that have none at all, have a signature for
+every word, so a text in a rare language is compared as well.  In scripts that put no
+spaces between words, every character counts as a word.  A document without any word,
+null and empty text included, has one signature that stands for its whole text.
+Equal texts have equal fingerprints.
 
 Similar documents are found without comparing all pairs.  Two sets can only reach the
 wanted similarity if their lengths are close and they share one of their few rarest
@@ -15,6 +19,9 @@ signatures, so sets meet in buckets of one length range and one such signature.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +29,12 @@ from amity.llm.common import checkpointed, small_side, text_or_empty
 from amity.llm.components import connected_components
 from amity.workspace import read_table
 
-#: Very common words of English, German, French and Spanish.
-SPOTS = """
-a an and are as at be by for from in is it of on or that the this to was were with
-auch auf das dem den der des die ein eine für im ist mit nicht sich und von zu
-au avec dans de des du en est et la le les par pas pour que qui sur un une
-con del el en es la las los no para por que se su un una y
-""".split()
+#: At most so many of the most frequent words are spots, and together at most this share of all running words.
+SPOTS = 100
+SHARE = 0.4
+#: More words than this in a row without a spot have a signature each.
+STRETCH = 16
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 CHAIN = 2
 #: The words after a spot among which its chain is looked for.
 REACH = 8
@@ -49,17 +55,43 @@ _PARITY = {f"parity{w}": f"aggregate(found, 0L, (bits, s) -> IF(shiftright(s, 6)
            for w in range(4)}
 
 
-def signatures(text: Column) -> Column:
+def _words(text: Column) -> Column:
+    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def common_words(docs: DataFrame) -> list[str]:
+    """The most frequent words of all documents, without numbers."""
+    counts = checkpointed(docs.select(F.explode(_words(text_or_empty())).alias("word")).groupBy("word")
+                          .agg(F.count("*").alias("n")).where(~F.col("word").rlike(r"\p{N}")))
+    most = SHARE * (counts.agg(F.sum("n")).first()[0] or 0)
+    top = counts.orderBy(F.desc("n"), "word").limit(SPOTS).collect()
+    return [r["word"] for r, total in zip(top, accumulate(r["n"] for r in top)) if total <= most]
+
+
+def signatures(text: Column, spots: list[str]) -> Column:
     """The sorted set of a text's spot signatures, as 32-bit numbers."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    def named(value: Column, use: Callable[[Column], Column]) -> Column:
+        # a one-element array names a value once, so that it is not computed again for each use
+        return F.flatten(F.transform(F.array(value), use))
+
+    def starts(bounds: Column) -> Column:
+        """The places of the spots, and all places in long stretches between them."""
+        def stretch(j: Column) -> Column:
+            low, high = F.get(bounds, j - 1) + 1, F.get(bounds, j) - 1
+            return F.when((high >= low) & ((high - low >= STRETCH) | (F.size(bounds) == 2)),
+                          F.sequence(low, high)).otherwise(F.array().cast("array<int>"))
+
+        return F.concat(F.slice(bounds, 2, F.size(bounds) - 2),
+                        F.flatten(F.transform(F.sequence(F.lit(1), F.size(bounds) - 1), stretch)))
 
     def chains(all_words: Column) -> Column:
-        spots = F.filter(F.transform(all_words, lambda w, i: F.when(w.isin(SPOTS), i)), lambda i: i.isNotNull())
-        return F.transform(spots, lambda i: F.hash(F.element_at(all_words, i + 1), F.slice(F.filter(
-            F.slice(all_words, i + 2, REACH), lambda w: ~w.isin(SPOTS)), 1, CHAIN)))
+        at = F.filter(F.transform(all_words, lambda w, i: F.when(w.isin(spots), i)), lambda i: i.isNotNull())
+        bounds = F.concat(F.array(F.lit(-1)), at, F.array(F.size(all_words)))
+        return F.transform(named(bounds, starts), lambda i: F.hash(F.element_at(all_words, i + 1), F.slice(F.filter(
+            F.slice(all_words, i + 2, REACH), lambda w: ~w.isin(spots)), 1, CHAIN)))
 
-    # a one-element array names the words once, so that they are not split again for each spot
-    found = F.array_sort(F.array_distinct(F.flatten(F.transform(F.array(words), chains))))
+    found = F.array_sort(F.array_distinct(named(_words(text), chains)))
     return F.when(F.size(found) > 0, found).otherwise(F.array(F.hash(text)))
 
 
@@ -74,13 +106,15 @@ def fingerprint_text(found: Column) -> Column:
     return F.array_join(F.transform(found, lambda s: F.lpad(F.hex(s.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def with_next(docs: DataFrame) -> DataFrame:
+def with_next(docs: DataFrame, spots: list[str] | None = None) -> DataFrame:
     """``doc_id``, ``text``, ``found`` and the ``next_`` document's text and signatures.
 
     Documents follow each other by falling ``doc_id``; after the last comes the
     first.  Ids are cut into ranges, and each range also gets a copy of the document
     that follows its last one, so that no range is large and none needs another.
+    Unless ``spots`` are given, they are the documents' common words.
     """
+    spots = common_words(docs) if spots is None else spots
     rows = docs.select("doc_id", text_or_empty().alias("text"))
     count, low, high = rows.agg(F.count("*"), F.min("doc_id"), F.max("doc_id")).first()
     ranges = max(1, min(count // DOCS_PER_RANGE, RANGES))
@@ -92,7 +126,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     copies = (rows.join(F.broadcast(follows), "doc_id").dropDuplicates(["range"])
               .select("doc_id", "text", "range", F.lit(True).alias("copy")))
     together = (rows.withColumn("range", place).withColumn("copy", F.lit(False)).unionByName(copies)
-                .repartition("range").withColumn("found", signatures(F.col("text"))))
+                .repartition("range").withColumn("found", signatures(F.col("text"), spots)))
     falling = Window.partitionBy("range").orderBy("copy", F.desc("doc_id"))
     return (together.withColumn("next_text", F.lead("text").over(falling))
             .withColumn("next_found", F.lead("found").over(falling)).where("NOT copy"))
@@ -208,12 +242,14 @@ def run_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     The edited copy ends with the start of the next document in place of its own
     last third.  ``component_id`` is the smallest id among a document's near duplicates.
     """
-    rows = with_next(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    spots = common_words(docs)
+    rows = with_next(docs, spots)
     third = F.expr("n_chars div 3").cast("int")
     edited = (rows.withColumn("n_chars", F.length("text").cast("long"))
               .withColumn("edited", F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - third),
                                              F.substring("next_text", F.lit(1), third)))
-              .withColumn("edited_found", signatures(F.col("edited"))))
+              .withColumn("edited_found", signatures(F.col("edited"), spots)))
     compared = edited.select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "found", "edited_found",
         likeness(F.col("found"), F.col("edited_found")).alias("near_edited"),

@@ -201,6 +201,21 @@ def test_fingerprints_of_edited_texts(docs, rows):
         assert same.setdefault(r["text"], r["found"]) == r["found"]
 
 
+def test_fingerprints_link_near_copies_in_any_language(spark):
+    # made-up words; few texts are Greek or Chinese, so their common words are rare among all
+    rng = random.Random(6)
+    greek = ["".join(rng.choices("αβγδεικλμνοπρστ", k=5)) for _ in range(400)]
+    chinese = [chr(0x4E00 + i) for i in range(600)]
+    texts = [prose(rng, 200) for _ in range(40)]
+    for gap, words in ((" ", greek), ("", chinese)):
+        for _ in range(5):
+            text = rng.choices(words, k=200)
+            texts += [gap.join(text), gap.join([*text[:100], words[0], *text[101:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["component_id"] for r in spotsigs.near_duplicates(spotsigs.with_next(docs)).collect()}
+    assert found == {i: i if i < 40 else i - i % 2 for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("open_pairs", [1, 0])
 def test_similar_signature_sets_match_all_pairs(spark, monkeypatch, open_pairs):
     monkeypatch.setattr(spotsigs, "OPEN_PAIRS", open_pairs)
