@@ -35,6 +35,8 @@ SHARE = 0.4
 #: More words than this in a row without a spot have a signature each.
 STRETCH = 16
 _UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+#: All characters of these scripts lie here.  Looking up a character's script is slow, comparing its number is not.
+_MAY_BE_UNSPACED = r"[\u0E00-\u19FF\u2E80-\x{10FFFF}]"
 CHAIN = 2
 #: The words after a spot among which its chain is looked for.
 REACH = 8
@@ -56,7 +58,7 @@ _PARITY = {f"parity{w}": f"aggregate(found, 0L, (bits, s) -> IF(shiftright(s, 6)
 
 
 def _words(text: Column) -> Column:
-    spaced = F.when(text.rlike(_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
+    spaced = F.when(text.rlike(_MAY_BE_UNSPACED), F.regexp_replace(text, f"({_UNSPACED})", " $1 ")).otherwise(text)
     return F.filter(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
