@@ -86,13 +86,18 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
               .withColumn("low", F.col("low") - low(F.element_at("links", -1)))
               .withColumn("high", F.col("high") - high(F.element_at("links", -1))))
 
-    def without(half: Callable[[Column], Column], total: str, i: Column) -> Column:
-        bridge = F.xxhash64(F.get("p", i), F.get("p", i + 2))
-        return F.col(total) - half(F.get("links", i)) - half(F.get("links", i + 1)) + half(bridge)
-
-    hashed = hashed.select("place", F.xxhash64("low", "high").alias("all"), F.transform(
-        F.sequence(F.lit(0), F.size("p") - 3),
-        lambda i: F.xxhash64(without(low, "low", i), without(high, "high", i))).alias("left_out"))
+    def variants_of(total: Column) -> Column:
+        def without(half: Callable[[Column], Column], name: str, i: Column) -> Column:
+            bridge = F.xxhash64(F.get("p", i), F.get("p", i + 2))
+            return total[name] - half(F.get("links", i)) - half(F.get("links", i + 1)) + half(bridge)
+
+        return F.struct(F.xxhash64(total["low"], total["high"]).alias("all"), F.transform(
+            F.sequence(F.lit(0), F.size("p") - 3),
+            lambda i: F.xxhash64(without(low, "low", i), without(high, "high", i))).alias("left_out"))
+
+    # an array of one total keeps the optimizer from adding up the whole line again for every word
+    hashed = checkpointed(hashed.select("place", F.get(F.transform(
+        F.array(F.struct("low", "high")), variants_of), F.lit(0)).alias("v")).select("place", "v.*"))
     # lines with a word replaced share a variant and its gap; gap -1 joins a whole line and those with a word more
     replaced = hashed.select("place", F.lit(False).alias("whole"), F.posexplode("left_out").alias("gap", "variant"))
     added = hashed.select("place", F.explode(F.array_distinct("left_out")).alias("variant")).withColumn(

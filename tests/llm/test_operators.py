@@ -309,3 +309,11 @@ def test_empty_tables(spark, nothing):
 def test_pipeline_packs_clean_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     assert corpus_pipeline.run(spark, folder).select("doc_id").distinct().count() > 100
+
+
+def test_line_search_is_quick_for_very_long_lines(spark):
+    words = [str(i) for i in random.Random(9).sample(range(10**6), 20_000)]
+    changed = [*words[:9_000], "changed", *words[9_001:]]
+    found = lines.drop_repeated_lines(spark.createDataFrame(
+        [(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")).select("doc_id", "_dropped")
+    assert {r["doc_id"]: r["_dropped"] for r in found.collect()} == {1: [], 2: [0]}
