@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from a new Parquet table in the shared checkpoint folder.
+
+    Unlike a checkpoint, later steps read only the columns they need.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small_side(rows: DataFrame, most: int = 1_000_000) -> DataFrame:
     """``rows``, marked for broadcast if there are at most ``most``; a join shuffles more of them.
 
