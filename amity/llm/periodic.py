@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 
 from amity.llm.common import set_aside
 
-#: Words searched as one sequence; a longer document is a sequence of its own.
-PORTION = 400_000
+#: Characters split into words, and words searched as one sequence, at a time; a longer document goes alone.
+CHARACTERS, PORTION = 2_000_000, 400_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -208,8 +208,7 @@ def collapse_runs(docs: DataFrame, min_length: int = 24, min_turns: int = 3) ->
         raise ValueError("min_turns must be at least 3")
     docs, restored = set_aside(docs.drop("runs", "collapsed"), "text")
 
-    @F.pandas_udf("runs array<struct<start long, length long, period long>>, collapsed string")
-    def search(batch: pd.Series) -> pd.DataFrame:
+    def searched(batch: pd.Series) -> pd.DataFrame:
         # bytes are split at ASCII white space only
         texts = [(t or "").encode().split() for t in batch]
         found = _runs_of_texts(texts, min_length, min_turns)
@@ -218,4 +217,9 @@ def collapse_runs(docs: DataFrame, min_length: int = 24, min_turns: int = 3) ->
             "collapsed": [b" ".join(_collapsed(t, found[i]) if i in found else t).decode()
                           for i, t in enumerate(texts)]})
 
+    @F.pandas_udf("runs array<struct<start long, length long, period long>>, collapsed string")
+    def search(batch: pd.Series) -> pd.DataFrame:
+        portion = np.cumsum([len(t or "") for t in batch]) // CHARACTERS
+        return pd.concat([searched(batch[:0]), *[searched(part) for _, part in batch.groupby(portion)]])
+
     return docs.withColumn("_found", search("text")).select(*restored, "_found.*")
