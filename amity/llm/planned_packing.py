@@ -32,7 +32,9 @@ from amity.workspace import read_table
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, task long, nth long"
 #: A task hands over its pieces in portions of about this many ids.
-PORTION = 4_000_000
+PORTION = 500_000
+#: The plan's shifts are a few numbers for every task and length; up to this many go to every task.
+SMALL = 1_000_000
 #: Pieces ``place`` onwards of ``length`` go ``each`` to a sequence, from ``sequence`` and ``offset`` on.
 _PLAN = ["place", "length", "each", "sequence", "offset"]
 
@@ -121,6 +123,8 @@ def pack_by_plan(docs: DataFrame, tokenizer_file: str, end_id: int = 0, capacity
         return pd.DataFrame({"sequence_id": at["sequence"].to_numpy() + nth // each,
                              "offset": at["offset"].to_numpy() + nth % each * at["length"].to_numpy()})
 
+    if by_task.count() <= SMALL:
+        shifts = F.broadcast(shifts)
     return (pieces.join(shifts, ["length", "task"]).withColumn("slot", slot(F.col("shift") + F.col("nth")))
             .select("doc_id", "piece", "start", "length", "ids", "slot.*"))
 
