@@ -170,7 +170,7 @@ def _repeats_itself(words: np.ndarray, doc: np.ndarray, docs: int, gram: int) ->
 def _runs_of_texts(texts: list[list[bytes]], min_length: int, min_turns: int) -> dict[int, pd.DataFrame]:
     """The runs of every text that has some, by the text's number."""
     numbers: dict[bytes, int] = {}
-    lengths = np.array([len(t) for t in texts])
+    lengths = np.array([len(t) for t in texts], dtype=np.int64)
     words = np.fromiter((numbers.setdefault(w, len(numbers)) for t in texts for w in t), np.int64, lengths.sum())
     # a run and its copy one period on share this many words at least
     shared = min_length - min_length // min_turns
