@@ -42,6 +42,11 @@ def _place() -> Column:
     return (F.col("doc_id").cast("decimal(19,0)") * _LINES + F.col("line_no")).cast("decimal(38,0)")
 
 
+def _with_lines(use: Callable[[Column], Column]) -> Column:
+    """``use`` of the array of all lines of ``text``, which is split once however often they are looked up."""
+    return F.get(F.transform(F.array(F.split("text", "\n")), use), F.lit(0))
+
+
 def one_edit_apart(a: Column, b: Column) -> Column:
     """Whether two word arrays differ by at most one word added, dropped or replaced."""
     def common(x: Column, y: Column) -> Column:
@@ -60,11 +65,10 @@ def _near_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     suspects = keys.join(shared, "end", "left_semi").select(*_ID, "doc_id", "line_no").distinct()
     wanted = small_side(checkpointed(
         suspects.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", *_ID)).alias("wanted"))))
-    texts = F.split("text", "\n")
     found = checkpointed(docs.join(wanted, "doc_id").select(
-        "doc_id", F.explode(F.transform("wanted", lambda w: F.struct(
+        "doc_id", F.explode(_with_lines(lambda texts: F.transform("wanted", lambda w: F.struct(
             w["line_no"].alias("line_no"), w["h1"].alias("h1"), w["h2"].alias("h2"),
-            F.split(F.get(texts, w["line_no"]), " ").alias("words")))).alias("w"))
+            F.split(F.get(texts, w["line_no"]), " ").alias("words"))))).alias("w"))
         .select("doc_id", "w.*").where(F.xxhash64(F.array_join("words", " ")) == F.col("h1"))
         .dropDuplicates(_ID).withColumn("place", _place()))
 
@@ -153,9 +157,9 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         lines.select("doc_id", "version", "line_no", *_ID).join(judged, _ID)
         .where(F.col("near") | (place > F.col("first")))
         .groupBy("doc_id", "version").agg(F.collect_set("line_no").alias("_dropped"))))
-    all_lines = F.split("text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dropped"))
-    shorter = F.array_join(F.transform(F.array_sort(kept), lambda i: F.get(all_lines, i)), "\n")
+    shorter = _with_lines(lambda all_lines: F.array_join(F.transform(
+        F.array_sort(F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), F.col("_dropped"))),
+        lambda i: F.get(all_lines, i)), "\n"))
     return (docs.withColumn("version", F.xxhash64("text")).join(dropped, ["doc_id", "version"], "left")
             .withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(shorter))
             .select(*restored, F.coalesce("_dropped", F.array().cast("array<int>")).alias("_dropped")))
