@@ -21,17 +21,25 @@ saved round; a finished fit is not run again.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from amity.functions.vectors import is_valid_vector, max_relative_change, nearest, squared_distance
-from amity.operators.medoids import PRUNE_ABOVE, exact_medoids
+from amity.functions.vectors import is_valid_vector, max_relative_change, nearest, nearest_rows, squared_distance
+from amity.operators.medoids import exact_medoids
 from amity.workspace import read_parquet_if_exists
 
+# Functions defined here run in Python workers; ship them by value so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MEANS = "means"
 MEDOIDS = "medoids"
 
@@ -118,7 +126,7 @@ def clean_vectors(df: DataFrame, cols: list[str], key: str | None) -> DataFrame:
     return valid.dropDuplicates([key]) if key else valid
 
 
-def label(points: DataFrame, cols: list[str], centers: list[list[float]],
+def label(points: DataFrame, cols: list[str] | str, centers: list[list[float]],
           id_col: str = "cluster_id", dist_col: str | None = None) -> DataFrame:
     """Adds the nearest centre's id (and optionally the distance to it); no shuffle."""
     near = nearest(cols, centers)
@@ -152,6 +160,34 @@ def _means_round(points: DataFrame, cols: list[str], centers: list[list[float]],
     return Round(iteration, len(centers), ids, new, counts, costs, assign_cost, float(sum(costs)))
 
 
+def _vector_means_round(points: DataFrame, col: str, centers: list[list[float]], iteration: int) -> Round:
+    """A k-means round over an array column; every task adds up the vectors of each cluster."""
+    table = np.array(centers, dtype=float)
+    k, size = table.shape
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # per cluster: number of vectors, squared distances to the centre, and the vectors' sum
+        totals = np.zeros((k, size + 2))
+        for batch in batches:
+            if len(batch):
+                rows = np.stack(batch[col].to_numpy()).astype(float)
+                distances, ids = nearest_rows(rows, table)
+                np.add.at(totals, ids, np.column_stack([np.ones(len(rows)), distances**2, rows]))
+        cells = np.flatnonzero(np.repeat(totals[:, 0] > 0, size + 2))
+        yield pd.DataFrame({"cell": cells, "total": totals.ravel()[cells]})
+
+    cells = (points.select(col).mapInPandas(add_up, "cell long, total double")
+             .groupBy("cell").agg(F.sum("total").alias("total")).toPandas())
+    totals = np.zeros(k * (size + 2))
+    totals[cells["cell"]] = cells["total"]
+    totals = totals.reshape(k, size + 2)
+    ids = np.flatnonzero(totals[:, 0])
+    n, sse, means = totals[ids, 0], totals[ids, 1], totals[ids, 2:] / totals[ids, :1]
+    costs = np.maximum(sse - n * ((means - table[ids]) ** 2).sum(axis=1), 0.0)
+    return Round(iteration, k, ids.tolist(), means.tolist(), n.astype(int).tolist(), costs.tolist(),
+                 float(sse.sum()), float(costs.sum()))
+
+
 def _medoids_round(points: DataFrame, cols: list[str], centers: list[list[float]], iteration: int,
                    previous: Round | None = None) -> Round:
     """Assign, then find the exact medoid of every cluster whose members changed.
@@ -180,8 +216,7 @@ def _medoids_round(points: DataFrame, cols: list[str], centers: list[list[float]
     found = {}
     if changed:
         todo = assigned.drop("_d").where(F.col("cid").isin(changed))
-        largest = max(r["n"] for r in stats if r["cid"] in changed)
-        for r in exact_medoids(todo, ["cid"], cols, prune=largest > PRUNE_ABOVE).collect():
+        for r in exact_medoids(todo, ["cid"], cols).collect():
             found[r["cid"]] = ([r[c] for c in cols], r["n"], r["cost"])
     found.update(known)
     ids = sorted(found)
@@ -225,27 +260,31 @@ def _load_rounds(spark: SparkSession, state_dir: str) -> tuple[list[Round], bool
     return rounds, converged
 
 
-def fit(points: DataFrame, cols: list[str], seeds: list[list[float]], method: str = MEANS,
+def fit(points: DataFrame, cols: list[str] | str, seeds: list[list[float]], method: str = MEANS,
         max_iter: int = 10, tol: float | None = None, state_dir: str | None = None) -> Fit:
     """Run the seeded fit on ``points`` (already cleaned: every row is one point).
 
     ``tol=None`` runs exactly ``max_iter`` rounds; otherwise the fit stops after
-    the first round whose change is at most ``tol`` (inclusive).
+    the first round whose change is at most ``tol`` (inclusive).  ``cols`` names one
+    column per coordinate, or one array column of vectors as long as the seeds (k-means only).
     """
+    vectors = isinstance(cols, str)
+    if vectors and method != MEANS:
+        raise ValueError("an array column can only be clustered by means")
     if max_iter < 1:
         raise ValueError("max_iter must be at least 1")
     if not seeds:
         raise ValueError("no seeds")
-    if any(len(s) != len(cols) for s in seeds):
+    if any(len(s) != len(seeds[0] if vectors else cols) for s in seeds):
         raise ValueError("every seed needs one coordinate per feature column")
     spark = points.sparkSession
-    result = Fit(method, list(cols))
+    result = Fit(method, [cols] if vectors else list(cols))
     if state_dir:
         result.rounds, result.converged = _load_rounds(spark, state_dir)
     if result.converged or result.iterations >= max_iter:
         return result
-    step = _means_round if method == MEANS else _medoids_round
-    cached = points.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    step = _vector_means_round if vectors else _means_round if method == MEANS else _medoids_round
+    cached = points.select(*result.cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centers = result.centers if result.rounds else [list(map(float, s)) for s in seeds]
         for it in range(result.iterations + 1, max_iter + 1):

@@ -1,259 +1,135 @@
-"""Exact medoids and all-pairs distance sums, spread over blocks of points.
+"""Exact medoids by discarding candidates with the triangle inequality.
 
-The medoid of a group is the member whose sum of (unsquared) Euclidean
-distances to all members is smallest.  That is inherently a sum over all pairs
-of the group, so the work is split into blocks:
+The medoid of a group is the member whose sum of (unsquared) Euclidean distances to all
+members is smallest.  Few members need that sum worked out.  Each round:
 
-1. equal vectors of a group collapse into one row with a weight;
-2. each group's distinct vectors are hashed into ``ceil(m / block_size)``
-   blocks, and each block is packed into one row holding a flat array;
-3. every (candidate block, member block) pair of a group becomes one row,
-   keyed by (group, candidate block, member block), so the pairs of a large
-   group spread over many tasks instead of landing on the task of its key;
-4. a vectorised NumPy kernel turns each block pair into one partial sum per
-   candidate, and Spark adds the partial sums per candidate.
+1. takes a random batch of the members still in question and brings it to the driver;
+2. sends the batch to all tasks, which add up its distances to the members they hold;
+   one number per task and candidate is shuffled;
+3. drops every member that can no longer win.  If c costs E(c) and the group weighs W, then
+   j costs at least E(c) - W d(j, c), and at least W times its distance from the mean.
 
-No row per point pair is ever produced: the number of rows is the number of
-block pairs, and the kernel works on arrays of ``block_size`` points.
+The rounds end when nobody is left.  For n members in three dimensions some multiple of
+the square root of n is worked out, so the distances grow with n to the power 1.5 instead
+of 2.  No member is copied, and a group that holds most of the rows spreads over all tasks.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from amity.functions.hashing import unit_hash
+from amity.functions.vectors import distance_matrix
 
-DEFAULT_BLOCK = 1024
+#: Candidates per group in the first round, which doubles from round to round, and for all groups at most.
+FIRST_BATCH, LARGEST_BATCH = 1024, 32_768
+#: Rounding may move a bound or a cost by this share.
+ROUNDING = 1e-9
 
-# The NumPy kernels below run in Python workers; ship them by value so the
+# The functions below run in Python workers; ship them by value so the
 # workers need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _pack_blocks(df: DataFrame, group_cols: list[str], cols: list[str], weight: str,
-                 block_size: int, extra: list[str] | None = None) -> DataFrame:
-    """(group..., blk, nb, vec): each group's rows hashed into ceil(m / block_size) blocks."""
-    extra = extra or []
-    if not group_cols:
-        raise ValueError("at least one group column is needed")
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_m"))
-    nb = F.greatest(F.lit(1), F.ceil(F.col("_m") / F.lit(block_size))).cast("int")
-    with_nb = df.join(sizes, group_cols)
-    with_blk = with_nb.withColumn("nb", nb).withColumn(
-        "blk", F.pmod(F.xxhash64(*cols, *extra), F.col("nb")).cast("int"))
-    packed_cols = [F.col(c).cast("double") for c in cols] + [F.col(weight).cast("double")] + \
-        [F.col(c).cast("double") for c in extra]
-    return with_blk.groupBy(*group_cols, "blk", "nb").agg(
-        F.flatten(F.collect_list(F.array(*packed_cols))).alias("vec"))
+def _costs(members: DataFrame, cols: list[str], candidates: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """For every candidate of every group, the sum of its distances to the group's members."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = {g: np.zeros(len(c)) for g, c in candidates.items()}
+        for batch in batches:
+            for g, rows in batch.groupby("_g"):
+                if g in totals:
+                    x, w = rows[cols].to_numpy(dtype=float), rows["_w"].to_numpy(dtype=float)
+                    for s in range(0, len(x), 1024):
+                        for t in range(0, len(totals[g]), 64):
+                            part = distance_matrix(candidates[g][t:t + 64], x[s:s + 1024])
+                            totals[g][t:t + 64] += part @ w[s:s + 1024]
+        for g, total in totals.items():
+            yield pd.DataFrame({"_g": g, "nth": np.arange(len(total)), "cost": total})
 
+    rows = (members.mapInPandas(add_up, "_g int, nth int, cost double")
+            .groupBy("_g", "nth").agg(F.sum("cost").alias("cost")).toPandas().sort_values(["_g", "nth"]))
+    return {g: part["cost"].to_numpy() for g, part in rows.groupby("_g")}
 
-def _pair_rows(cand: DataFrame, group_cols: list[str], parallelism: int,
-               memb: DataFrame | None = None) -> DataFrame:
-    """Every (candidate block, member block) pair of a group, keyed and spread by the pair.
 
-    ``cand`` and ``memb`` are packed block tables (the same table when every
-    member is also a candidate).
-    """
-    memb = cand if memb is None else memb
-    c_nb = cand.select(*group_cols, F.col("nb").alias("_cnb")).distinct()
-    m_nb = memb.select(*group_cols, F.col("nb").alias("_mnb")).distinct()
-    left = cand.join(m_nb, group_cols).select(
-        *group_cols, F.col("blk").alias("cb"),
-        F.explode(F.sequence(F.lit(0), F.col("_mnb") - 1)).alias("mb"), F.col("vec").alias("cvec"))
-    right = memb.join(c_nb, group_cols).select(
-        *group_cols, F.col("blk").alias("mb"),
-        F.explode(F.sequence(F.lit(0), F.col("_cnb") - 1)).alias("cb"), F.col("vec").alias("mvec"))
-    keys = [*group_cols, "cb", "mb"]
-    # Explicit partition counts: the rows are few and small, but each one is a
-    # block of quadratic work, so the partitions must not be merged by size.
-    return (left.repartition(parallelism, *keys)
-            .join(right.repartition(parallelism, *keys), keys))
-
-
-def _distance_matrix(c: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """Euclidean distances between rows of c and rows of m, summed per coordinate in order."""
-    acc = np.subtract.outer(c[:, 0], m[:, 0])
-    np.multiply(acc, acc, out=acc)
-    buf = np.empty_like(acc)
-    for j in range(1, c.shape[1]):
-        np.subtract.outer(c[:, j], m[:, j], out=buf)
-        np.multiply(buf, buf, out=buf)
-        acc += buf
-    return np.sqrt(acc, out=acc)
-
-
-def _weighted_sums(c: np.ndarray, m: np.ndarray, w: np.ndarray, tile: int = 64) -> np.ndarray:
-    """For every row of c, sum over rows k of m of w[k] * distance; tiled to stay in cache."""
-    out = np.empty(len(c))
-    for s in range(0, len(c), tile):
-        out[s:s + tile] = _distance_matrix(c[s:s + tile], m) @ w
-    return out
+def _still_possible(rows: DataFrame, cols: list[str], known: dict[int, tuple]) -> DataFrame:
+    """The ``rows`` that may still win, with the raised lower bound of their cost.
 
-
-def distance_sums(candidates: DataFrame, members: DataFrame, group_cols: list[str], cols: list[str],
-                  weight: str, block_size: int = DEFAULT_BLOCK, parallelism: int | None = None,
-                  held: list[DataFrame] | None = None) -> DataFrame:
-    """(group..., cols..., cost): for every candidate vector of a group, the weighted
-    sum of its distances to all members of the group (weights in ``weight``).
-
-    When ``held`` is given, the packed block tables (each read twice by the
-    pairing) are persisted and appended to it for the caller to release.
+    ``known`` holds, per group, the last candidates with their costs, the group's weight,
+    its mean and the highest cost that can still win.
     """
-    spark = members.sparkSession
-    parallelism = parallelism or max(spark.sparkContext.defaultParallelism * 4, 8)
-    d = len(cols)
-    packed_c = _pack_blocks(candidates.withColumn("_one", F.lit(1.0)), group_cols, cols, "_one", block_size)
-    packed_m = _pack_blocks(members, group_cols, cols, weight, block_size)
-    if held is not None:
-        packed_c = packed_c.persist(StorageLevel.MEMORY_AND_DISK)
-        packed_m = packed_m.persist(StorageLevel.MEMORY_AND_DISK)
-        held.extend([packed_c, packed_m])
-    pairs = _pair_rows(packed_c, group_cols, parallelism, packed_m)
-    key_fields = [f for f in members.schema.fields if f.name in group_cols]
-    out_schema = T.StructType(
-        [T.StructField(f.name, f.dataType) for f in key_fields]
-        + [T.StructField(c, T.DoubleType()) for c in cols]
-        + [T.StructField("partial", T.DoubleType())])
-
-    def kernel(batches):
-        for pdf in batches:
-            frames = []
-            for row in pdf.itertuples(index=False):
-                cv = np.asarray(row.cvec, dtype=np.float64).reshape(-1, d + 1)
-                mv = np.asarray(row.mvec, dtype=np.float64).reshape(-1, d + 1)
-                partial = _weighted_sums(cv[:, :d], mv[:, :d], mv[:, d])
-                frame = {g: [getattr(row, g)] * len(cv) for g in group_cols}
-                for j, c in enumerate(cols):
-                    frame[c] = cv[:, j]
-                frame["partial"] = partial
-                frames.append(pd.DataFrame(frame))
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
-
-    partials = pairs.select(*group_cols, "cvec", "mvec").mapInPandas(kernel, out_schema)
-    return partials.groupBy(*group_cols, *cols).agg(F.sum("partial").alias("cost"))
-
-
-def weighted_distance_sums(df: DataFrame, group_cols: list[str], cols: list[str],
-                           weight: str, block_size: int = DEFAULT_BLOCK,
-                           parallelism: int | None = None, held: list[DataFrame] | None = None) -> DataFrame:
-    """(group..., cols..., cost) for every distinct vector of a group against all members."""
-    return distance_sums(df.select(*group_cols, *cols), df, group_cols, cols, weight, block_size,
-                         parallelism, held)
-
-
-def _pruned_candidates(weighted: DataFrame, group_cols: list[str], cols: list[str],
-                       sample: list, rel_tol: float) -> DataFrame:
-    """Vectors that may still be a medoid, given exact costs of a sample of each group.
-
-    For a sampled vector c with cost E(c) and a group of total weight W, the
-    triangle inequality gives E(j) >= E(c) - W * d(j, c) for every vector j.
-    A vector whose best such bound exceeds the sample's smallest cost (plus the
-    tie band and a rounding margin) cannot be the medoid and is dropped.
-    """
-    d = len(cols)
-    by_group: dict[tuple, tuple[np.ndarray, np.ndarray, float, float]] = {}
-    for key, rows in sample.items():
-        pts = np.array([r[0] for r in rows], dtype=np.float64)
-        costs = np.array([r[1] for r in rows], dtype=np.float64)
-        total = rows[0][2]
-        best = costs.min()
-        by_group[key] = (pts, costs, float(total), float(best + abs(best) * (rel_tol + 1e-9)))
-    schema = T.StructType([f for f in weighted.schema.fields if f.name in group_cols or f.name in cols])
-
-    def keep(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            out = []
-            for key, part in pdf.groupby(group_cols, sort=False):
-                key = key if isinstance(key, tuple) else (key,)
-                info = by_group.get(tuple(key))
-                if info is None:
-                    out.append(part)
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for g, rows in batch.groupby("_g"):
+                if g not in known:
                     continue
-                pts, costs, total, line = info
-                x = part[cols].to_numpy(dtype=np.float64)
-                bound = np.full(len(x), -np.inf)
-                for t in range(0, len(x), 256):
-                    dist = _distance_matrix(x[t:t + 256], pts[:, :d])
-                    bound[t:t + 256] = (costs[None, :] - total * dist).max(axis=1)
-                out.append(part[bound <= line])
-            if out:
-                yield pd.concat(out, ignore_index=True)[[f.name for f in schema.fields]]
-
-    return weighted.select(*[f.name for f in schema.fields]).mapInPandas(keep, schema)
+                points, costs, weight, mean, limit = known[g]
+                bound = np.maximum(rows["_bound"], weight * distance_matrix(rows[cols].to_numpy(dtype=float), mean[None])[:, 0])
+                rows, bound = rows[bound <= limit], bound[bound <= limit].to_numpy()
+                x = rows[cols].to_numpy(dtype=float)
+                for s in range(0, len(x), 64):
+                    for t in range(0, len(points), 1024):
+                        apart = distance_matrix(x[s:s + 64], points[t:t + 1024])
+                        # a candidate itself is settled
+                        low = np.where(apart == 0, np.inf, costs[t:t + 1024] - weight * apart)
+                        bound[s:s + 64] = np.maximum(bound[s:s + 64], low.max(axis=1))
+                yield rows.assign(_bound=bound)[bound <= limit]
 
-
-PRUNE_ABOVE = 100_000
+    return rows.mapInPandas(keep, rows.schema)
 
 
 def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol: float = 1e-12,
-                  block_size: int = DEFAULT_BLOCK, sample_per_group: int = 256,
-                  prune: bool | None = None) -> DataFrame:
-    """(group..., cols..., cost, n): the exact medoid of every group, computed eagerly.
-
-    Every row of ``df`` is one member.  Costs within ``rel_tol`` (relative) of
-    the smallest count as tied; ties go to the lexicographically smallest
-    vector.  ``n`` is the number of members of the group.
+                  first_batch: int = FIRST_BATCH) -> DataFrame:
+    """(group..., cols..., cost, n): the exact medoid of every group, computed at once.
 
-    With ``prune``, about ``sample_per_group`` hash-chosen vectors of each
-    group get exact costs first; they bound every other vector's cost from
-    below (see ``_pruned_candidates``), and only vectors that could still win
-    are costed against the whole group.  The answer is the same as without
-    pruning.  On clustered data about a fifth of the vectors survive, so the
-    pair work drops about fivefold, but the extra stages cost a few seconds:
-    by default (``prune=None``) pruning is used once the largest group holds
-    more than ``PRUNE_ABOVE`` distinct vectors.  The result has one row per group and is returned as a small
-    DataFrame; the intermediate tables are persisted while it is computed.
+    Every row of ``df`` is one member; rows without a group take no part.  Costs within
+    ``rel_tol`` (relative) of the smallest count as tied; ties go to the lexicographically
+    smallest vector.  ``n`` is the number of members of the group.  The driver holds one row
+    per group and one batch of candidates.
     """
     spark = df.sparkSession
-    weighted = df.groupBy(*group_cols, *cols).agg(F.count(F.lit(1)).alias("_w")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    held = [weighted]
+    held = [df.dropna(subset=group_cols).groupBy(*group_cols, *[F.col(c).cast("double").alias(c) for c in cols])
+            .agg(F.count("*").alias("_w")).persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        sizes = weighted.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_distinct"), F.sum("_w").alias("_total"))
-        if prune is None:
-            prune = (sizes.agg(F.max("_distinct")).collect()[0][0] or 0) > PRUNE_ABOVE
-        if prune:
-            u = unit_hash(*cols, F.lit(7))
-            tagged = weighted.join(sizes, group_cols)
-            sampled = tagged.where(u < F.lit(float(sample_per_group)) / F.col("_distinct"))
-            sample_costs = distance_sums(sampled.select(*group_cols, *cols), weighted, group_cols, cols, "_w",
-                                         block_size, held=held).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(sample_costs)
-            totals = {tuple(r[g] for g in group_cols): r["_total"] for r in sizes.collect()}
-            sample: dict[tuple, list] = {}
-            for r in sample_costs.collect():
-                key = tuple(r[g] for g in group_cols)
-                sample.setdefault(key, []).append(([r[c] for c in cols], r["cost"], totals[key]))
-            survivors = _pruned_candidates(weighted, group_cols, cols, sample, rel_tol).join(
-                sample_costs.select(*group_cols, *cols), [*group_cols, *cols], "left_anti") \
-                .persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(survivors)
-            costs = sample_costs.unionByName(
-                distance_sums(survivors, weighted, group_cols, cols, "_w", block_size, held=held))
-        else:
-            costs = weighted_distance_sums(weighted, group_cols, cols, "_w", block_size, held=held)
-        costs = costs.persist(StorageLevel.MEMORY_AND_DISK)
-        held.append(costs)
-        best = costs.groupBy(*group_cols).agg(F.min("cost").alias("_best"))
-        near = (costs.join(best, group_cols)
-                .where(F.col("cost") <= F.col("_best") + F.abs(F.col("_best")) * rel_tol))
-        chosen = near.groupBy(*group_cols).agg(F.min(F.struct(*cols, "cost")).alias("_m"))
-        result = chosen.join(sizes, group_cols).select(
-            *group_cols, *[F.col(f"_m.{c}").alias(c) for c in cols], F.col("_m.cost").alias("cost"),
-            F.col("_total").cast("long").alias("n"))
-        rows = result.collect()
-        schema = result.schema
+        weight = F.sum("_w")
+        groups = held[0].groupBy(*group_cols).agg(
+            weight.alias("n"), *[(F.sum(F.col(c) * F.col("_w")) / weight).alias(c) for c in cols]).collect()
+        result_schema = held[0].drop("_w").withColumns({"cost": F.lit(0.0), "n": F.lit(0).cast("long")}).schema
+        if not groups:
+            return spark.createDataFrame([], result_schema)
+        numbers = spark.createDataFrame([(*[r[c] for c in group_cols], g) for g, r in enumerate(groups)],
+                                        held[0].select(*group_cols, F.lit(0).alias("_g")).schema)
+        members = held[0].join(F.broadcast(numbers), group_cols).select("_g", *cols, "_w")
+        alive = members.drop("_w").withColumn("_bound", F.lit(0.0))
+        best = {g: (np.inf, []) for g in range(len(groups))}  # lowest cost so far, and all within the tolerance
+        at_random = Window.partitionBy("_g").orderBy(F.xxhash64(*cols), *cols)
+        batch = first_batch
+        while True:
+            most = max(min(batch, LARGEST_BATCH // len(groups)), 1)
+            picked = alive.withColumn("_nth", F.row_number().over(at_random)).where(F.col("_nth") <= most).toPandas()
+            if picked.empty:
+                break
+            candidates = {g: rows[cols].to_numpy(dtype=float) for g, rows in picked.groupby("_g")}
+            known = {}
+            for g, costs in _costs(members, cols, candidates).items():
+                low = min(best[g][0], costs.min())
+                tied = [*best[g][1], *zip(costs.tolist(), map(tuple, candidates[g].tolist()))]
+                best[g] = (low, [t for t in tied if t[0] <= low + abs(low) * rel_tol])
+                mean = np.array([groups[g][c] for c in cols])
+                known[g] = (candidates[g], costs, groups[g]["n"], mean, low * (1 + rel_tol + ROUNDING))
+            alive = _still_possible(alive, cols, known).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(alive)
+            batch *= 2
     finally:
         for frame in held:
             frame.unpersist()
-    return spark.createDataFrame(rows, schema)
+    rows = []
+    for g, (_, tied) in best.items():
+        cost, vector = min(tied, key=lambda t: t[1])
+        rows.append((*[groups[g][c] for c in group_cols], *vector, cost, groups[g]["n"]))
+    return spark.createDataFrame(rows, result_schema)

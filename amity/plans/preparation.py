@@ -14,7 +14,7 @@ from amity.functions.vectors import is_valid_vector
 from amity.operators.clustering import MEANS, fit, label
 from amity.sources.sinks import write_labelled, write_report
 from amity.sources.tables import INCOMING, upsert
-from amity.sources.text import parse_point_lines, parse_seed_lines, seeds_from_lines
+from amity.sources.text import parse_point_lines, parse_seed_lines, read_center_file, read_vector_files, seeds_from_lines
 from amity.workspace import job_dir, read_parquet_if_exists, read_table, run_dir, source_stamp, table_path
 
 XYZ = ["x", "y", "z"]
@@ -89,6 +89,27 @@ def run_kmeans_from_point_files(spark: SparkSession, base_dir: str, seed_file: s
     return report
 
 
+def kmeans_from_vector_files(spark: SparkSession, points_path: str, seeds_path: str, out_dir: str,
+                             max_iter: int = 10, tol: float = 0.05) -> DataFrame:
+    """k-means over a folder of point files, from a seed file with any number of coordinates per line.
+
+    Every line is one point, equal ones too.  One row per final centre and coordinate:
+    ``cluster_id``, ``position``, ``value``, ``n_points``, ``converged``, ``iterations``.
+    Every line is written under ``out_dir`` as text with its final cluster id before it.
+    Rounds are saved there too, so a stopped run goes on from the last one.
+    """
+    seeds = read_center_file(spark, seeds_path)
+    points = read_vector_files(spark, points_path, len(seeds[0]))
+    f = fit(points, "vector", seeds, MEANS, max_iter, tol, state_dir=f"{out_dir}/fit")
+    (label(points, "vector", f.centers).select(F.concat_ws("\t", F.col("cluster_id").cast("string"), "line"))
+     .write.mode("overwrite").text(f"{out_dir}/labelled"))
+    last = f.rounds[-1]
+    rows = [(i, j, float(v), n, f.converged, f.iterations)
+            for i, (center, n) in enumerate(zip(last.centers, last.counts)) for j, v in enumerate(center)]
+    return spark.createDataFrame(rows, "cluster_id INT, position INT, value DOUBLE, n_points BIGINT, "
+                                       "converged BOOLEAN, iterations INT")
+
+
 # ------------------------------------------------------------------- visits --
 
 def ingest_access_logs(logs: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Headerless comma-separated text; null is an empty field, '' is written quoted.
+def delimited_line(df: DataFrame) -> Column:
+    """A row as comma-separated text: nothing quoted, null as an empty field.
 
-    Leading and trailing spaces are kept, so strings survive a round trip.
+    A comma or line break inside text would shift the fields after it, so each becomes a space.
     """
-    (df.write.mode("overwrite")
-     .option("header", False)
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    fields = []
+    for f in df.schema.fields:
+        text = F.col(f"`{f.name}`").cast("string")
+        if isinstance(f.dataType, T.StringType):
+            text = F.translate(text, ",\r\n", "   ")
+        fields.append(F.coalesce(text, F.lit("")))
+    return F.array_join(F.array(*fields), ",")
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Headerless comma-separated text, as ``read_delimited`` reads it."""
+    df.select(delimited_line(df).alias("value")).write.mode("overwrite").text(path)
 
 
 def vector_text(cols: list[str]) -> Column:

@@ -18,14 +18,12 @@ PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headerless, unquoted comma-separated text with a declared positional schema.
 
-    Extra fields are dropped; missing, empty or unparsable fields become null.
+    Quotes and backslashes are ordinary characters.  Extra fields are dropped; missing,
+    empty or unparsable fields become null.
     """
-    return (spark.read.schema(schema)
-            .option("header", False)
-            .option("quote", "")
-            .option("mode", "PERMISSIVE")
-            .option("enforceSchema", True)
-            .csv(path))
+    fields = F.split("value", ",", -1)
+    return spark.read.option("lineSep", "\n").text(path).select(fields.alias("f")).select(*[
+        F.nullif(F.get("f", F.lit(i)), F.lit("")).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema)])
 
 
 def strip_one_cr(col: Column) -> Column:
@@ -104,10 +102,24 @@ def seeds_from_lines(seed_lines: DataFrame, seed_file: str, max_k: int = 10_000)
     return centers
 
 
-def read_point_files(spark: SparkSession, path: str) -> DataFrame:
-    """Point files as raw lines with their file name, ready for ``parse_lines``."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+#: Like a plain decimal, or with an exponent.
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def read_vector_files(spark: SparkSession, path: str, length: int) -> DataFrame:
+    """Point files as (file_name, line, vector), one vector of ``length`` numbers per line.
+
+    A line that holds anything else ends the job that reads it, with an error that quotes
+    the start of the line and names its file.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    fields = F.transform(F.split(strip_one_cr(F.col("line")), ",", -1), lambda f: F.trim(f))
+    message = F.concat(F.lit(f"expected {length} comma-separated numbers in "), F.col("file_name"), F.lit(", found: "),
+                       F.substring("line", 1, 200))
+    fits = (F.size("fields") == length) & F.forall("fields", lambda f: f.rlike(_NUMBER))
+    return lines.withColumn("fields", fields).select("file_name", "line", F.when(
+        fits, F.transform("fields", lambda f: f.try_cast("double"))).otherwise(
+        F.raise_error(message).cast("array<double>")).alias("vector"))
 
 
 def read_center_file(spark: SparkSession, path: str) -> list[list[float]]:
@@ -129,4 +141,6 @@ def read_center_file(spark: SparkSession, path: str) -> list[list[float]]:
         centers.append([float(v) for v in line.split(",")])
     if not centers:
         raise ValueError(f"centre file {path} is empty")
+    if len({len(c) for c in centers}) > 1:
+        raise ValueError(f"the lines of centre file {path} differ in length")
     return centers

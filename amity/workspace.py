@@ -81,8 +81,7 @@ def save_result(df: DataFrame, out_dir: str, csv: bool = True) -> DataFrame:
     """Write a job's result once as Parquet (exact) and as headerless CSV, return it.
 
     The returned DataFrame reads the written Parquet, so collecting it does not
-    run the job a second time.  CSV marks null as an empty field and keeps
-    leading and trailing spaces.
+    run the job a second time.
     """
     from amity.sources.sinks import write_csv
 

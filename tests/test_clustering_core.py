@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from amity.operators.clustering import MEANS, MEDOIDS, fit
+from amity.operators.clustering import MEANS, MEDOIDS, fit, label
 from amity.operators.medoids import exact_medoids
 
 COLS = ["x", "y", "z"]
@@ -83,36 +83,50 @@ def test_kmedoids_converges(spark):
     assert f.converged and f.iterations == 3
 
 
-def test_exact_medoids_match_brute_force_over_many_blocks(spark):
-    rng = np.random.default_rng(7)
-    data = np.round(rng.normal(0, 50, size=(700, 3)), 1)
-    groups = rng.integers(0, 3, size=700)
-    df = spark.createDataFrame([(int(g), *map(float, v)) for g, v in zip(groups, data)],
-                               "g INT, x DOUBLE, y DOUBLE, z DOUBLE")
-    got = {r["g"]: (r["x"], r["y"], r["z"], r["cost"]) for r in
-           exact_medoids(df, ["g"], COLS, block_size=64).collect()}
-    for g in range(3):
+def brute_force_medoids(groups, data):
+    """Per group: the medoid (ties to the smallest vector) and its cost."""
+    found = {}
+    for g in sorted(set(groups.tolist())):
         m = data[groups == g]
         cost = np.sqrt(((m[:, None, :] - m[None, :, :]) ** 2).sum(-1)).sum(1)
-        best = cost.min()
-        tied = sorted(tuple(v) for v, c in zip(m, cost) if c <= best * (1 + 1e-12))
-        assert got[g][:3] == tied[0]
-        assert got[g][3] == pytest.approx(best, rel=1e-12)
+        tied = sorted(tuple(v) for v, c in zip(m, cost) if c <= cost.min() * (1 + 1e-12))
+        found[g] = (tied[0], cost.min(), len(m))
+    return found
 
 
-@pytest.mark.parametrize("spread", [5.0, 400.0])
-def test_pruned_medoids_equal_unpruned(spark, spread):
+@pytest.mark.parametrize("spread, batch", [(5.0, 4), (50.0, 64), (400.0, 512)])
+def test_exact_medoids_match_brute_force_over_many_rounds(spark, spread, batch):
     rng = np.random.default_rng(11)
     centres = np.array([[0, 0, 0], [3000, 0, 0], [0, 3000, 3000]])
-    groups = rng.integers(0, 3, size=3000)
+    groups = rng.choice(3, size=3000, p=[0.7, 0.2, 0.1])
     data = np.round(centres[groups] + rng.normal(0, spread, size=(3000, 3)), 1)
-    noise = rng.uniform(-5000, 8000, size=(150, 3)).round(0)
-    rows = [(int(g), *map(float, v)) for g, v in zip(groups, data)]
-    rows += [(int(i % 3), *map(float, v)) for i, v in enumerate(noise)]
-    df = spark.createDataFrame(rows, "g INT, x DOUBLE, y DOUBLE, z DOUBLE")
-    pruned = sorted(tuple(r) for r in exact_medoids(df, ["g"], COLS, block_size=256, sample_per_group=64,
-                                                    prune=True).collect())
-    full = sorted(tuple(r) for r in exact_medoids(df, ["g"], COLS, block_size=256, prune=False).collect())
-    assert [p[:4] + (p[5],) for p in pruned] == [f[:4] + (f[5],) for f in full]
-    for p, f in zip(pruned, full):
-        assert p[4] == pytest.approx(f[4], rel=1e-12)
+    data[::20] = rng.uniform(-5000, 8000, size=(150, 3)).round(0)
+    data[5:400:7] = data[4]
+    df = spark.createDataFrame([(int(g), *map(float, v)) for g, v in zip(groups, data)],
+                               "g INT, x DOUBLE, y DOUBLE, z DOUBLE").repartition(5)
+    got = {r["g"]: r for r in exact_medoids(df, ["g"], COLS, first_batch=batch).collect()}
+    for g, (vector, cost, n) in brute_force_medoids(groups, data).items():
+        assert (got[g]["x"], got[g]["y"], got[g]["z"]) == vector and got[g]["n"] == n
+        assert got[g]["cost"] == pytest.approx(cost, rel=1e-12)
+
+
+def test_medoids_of_ties_lone_members_and_nothing(spark):
+    schema = "g STRING, x DOUBLE, y DOUBLE, z DOUBLE"
+    square = [("a", float(x), float(y), 0.0) for x in (0, 1) for y in (0, 1)]
+    got = exact_medoids(spark.createDataFrame([*square, ("b", 7.0, 7.0, 7.0), (None, 1.0, 1.0, 1.0)], schema), ["g"], COLS)
+    assert sorted(tuple(r)[:4] + (r["n"],) for r in got.collect()) == [("a", 0, 0, 0, 4), ("b", 7, 7, 7, 1)]
+    assert exact_medoids(spark.createDataFrame([], schema), ["g"], COLS).count() == 0
+
+
+def test_a_thousand_centres_are_assigned_by_the_same_rule(spark):
+    rng = np.random.default_rng(5)
+    data = rng.integers(0, 40, size=(4000, 3)).astype(float)
+    centres = rng.integers(0, 40, size=(1000, 3)).astype(float).tolist()
+    df = spark.createDataFrame([(i, *v) for i, v in enumerate(data.tolist())], "id INT, x DOUBLE, y DOUBLE, z DOUBLE")
+    want = np.sqrt(((data[:, None] - np.array(centres)) ** 2).sum(-1))
+    got = label(df, COLS, centres, dist_col="d").orderBy("id").toPandas()
+    assert (got["cluster_id"] == want.argmin(axis=1)).all() and (got["d"] == want.min(axis=1)).all()
+    few = [r["cluster_id"] for r in label(df, COLS, centres[:20]).orderBy("id").collect()]
+    assert few == want[:, :20].argmin(axis=1).tolist()
+    f = fit(df, COLS, centres, MEANS, 2)
+    assert f.iterations == 2 and sum(f.rounds[0].counts) == 4000 and f.rounds[0].ids == sorted(set(want.argmin(axis=1)))

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
 
+import numpy as np
+import pytest
+
+from amity.plans.preparation import kmeans_from_vector_files
 from amity.sources.sinks import write_centers, write_csv, write_report
 from amity.sources.text import parse_lines, read_center_file, read_delimited
 from amity.sources import schemas
+from tests.test_fits_brute_force import assign, brute_fit
 
 
 def test_parse_lines_reasons(spark):
@@ -26,12 +32,49 @@ def test_parse_lines_reasons(spark):
     assert got[12][0] == "not_a_number" and got[13][0] == "not_a_number"
 
 
-def test_csv_keeps_null_empty_and_spaces(spark):
+def test_text_survives_a_round_trip(spark):
     out = tempfile.mkdtemp(prefix="csv-")
-    df = spark.createDataFrame([("MS ", 1), ("", 2), (None, 3), ('a,"b"', 4)], "level STRING, n BIGINT")
+    # Made-up profile rows for the test.
+    rows = [(1, "MS ", 'a "b" \\" c\\', 3, None), (2, None, None, None, None), (3, " é\t", '"', 7, "#x"), (None, "'", "\\N", 0, "BS")]
+    df = spark.createDataFrame([*rows, (4, "", "a,b\r\nc", 1, "null")], schemas.PROFILES)
     write_csv(df.coalesce(1), f"{out}/t")
-    text = "".join(open(p).read() for p in glob.glob(f"{out}/t/*.csv"))
-    assert "MS ,1" in text and '"",2' in text and "\n,3" in ("\n" + text) and '"a,\\"b\\"",4' in text
+    text = "".join(open(p, newline="").read() for p in glob.glob(f"{out}/t/*.txt"))
+    assert text.splitlines()[1] == "2,,,," and text.endswith("4,,a b  c,1,null\n")
+    got = [tuple(r) for r in read_delimited(spark, f"{out}/t", schemas.PROFILES).collect()]
+    assert sorted(got, key=str) == sorted([*rows, (4, None, "a b  c", 1, "null")], key=str)
+
+
+def test_kmeans_over_files_of_long_vectors(spark):
+    out = tempfile.mkdtemp(prefix="vectors-")
+    rng = np.random.default_rng(3)
+    points = np.round(rng.normal(size=(300, 20)), 6) + 10 * (np.arange(300) % 3)[:, None]
+    points[7] = points[4] = 1e-7
+    seeds = points[:4]
+    os.mkdir(f"{out}/points")
+    for part in range(3):
+        with open(f"{out}/points/{part}.csv", "w") as fh:
+            fh.writelines(" , ".join(map(str, p)) + "\r\n" for p in points[part::3].tolist())
+    with open(f"{out}/seeds.csv", "w") as fh:
+        fh.writelines(",".join(map(str, s)) + "\n" for s in seeds.tolist())
+    got = kmeans_from_vector_files(spark, f"{out}/points", f"{out}/seeds.csv", f"{out}/result").toPandas()
+    history, converged = brute_fit(points, seeds, lambda m: m.mean(axis=0), 10, 0.05)
+    found = got.pivot(index="cluster_id", columns="position", values="value").to_numpy()
+    assert np.allclose(found, history[-1][1]) and set(got["iterations"]) == {len(history)}
+    assert set(got["converged"]) == {converged} and got.groupby("cluster_id")["n_points"].first().sum() == 300
+    labelled = [r[0].split("\t") for r in spark.read.text(f"{out}/result/labelled").collect()]
+    vectors = np.array([[float(v) for v in line.split(",")] for _, line in labelled])
+    assert [int(i) for i, _ in labelled] == assign(vectors, found).tolist() and len(labelled) == 300
+
+
+@pytest.mark.parametrize("line", ["1,2", "1,2,x", "1,,3", "", "1,2,NaN"])
+def test_a_ragged_line_gives_a_clear_error(spark, line):
+    out = tempfile.mkdtemp(prefix="ragged-")
+    with open(f"{out}/seeds.csv", "w") as fh:
+        fh.write("1,2,3\n4,5,6\n")
+    with open(f"{out}/points.csv", "w") as fh:
+        fh.write(f"1,2,3\n{line}\n")
+    with pytest.raises(Exception, match="expected 3 comma-separated numbers in .*points.csv, found: " + line):
+        kmeans_from_vector_files(spark, f"{out}/points.csv", f"{out}/seeds.csv", f"{out}/result")
 
 
 def test_centre_file_round_trip(spark):
