@@ -3,8 +3,8 @@
 * distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
   register array per group, merged map-side before any shuffle;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``);
-* heavy hitters combine partial counts (one row per page per task) with an
-  exact recount of the few candidate pages.
+* heavy hitters come from a frequent-items sketch of fixed size per task, so no row per
+  page is shuffled; the few pages it names are recounted with sketches of their visits.
 """
 
 from __future__ import annotations
@@ -29,22 +29,24 @@ def approx_daily_visitors(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("user_id", rsd).alias("est_visitors")))
 
 
-def approx_top_pages(logs: DataFrame, share: float = 0.01, slack: float = 0.5) -> DataFrame:
+def approx_top_pages(logs: DataFrame, share: float = 0.01, slack: float = 0.5, tracked: int = 65_536) -> DataFrame:
     """(page_id, est_visits) for every page drawing at least ``share`` of all visits.
 
-    Pages are first ranked by raw row counts (partial sums, no shuffle of
-    rows); any page at or above ``share * (1 - slack / 2)`` of the estimated
-    visit total is a candidate.  Candidates are recounted exactly on distinct
-    visits, and those still above that line are returned.  There are
-    at most about 1 / (share * (1 - slack / 2)) candidates.
+    A sketch of the ``tracked`` most frequent pages names candidates by their rows; copies of
+    visits count there.  The candidates' distinct visits are then estimated to about 0.2 %, and
+    pages below ``share * (1 - slack / 2)`` of all visits are left out.  A page is missed only
+    if rows are repeated more than four times on average.
     """
     pages = logs.where(F.col("page_id").isNotNull())
-    total = pages.agg(F.approx_count_distinct("access_id", 0.01)).collect()[0][0] or 0
-    line = share * (1 - slack / 2) * total
-    candidates = pages.groupBy("page_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= line).select("page_id")
-    exact = (pages.join(candidates, "page_id").groupBy("page_id")
-             .agg(F.count_distinct("access_id").alias("est_visits")))
-    return exact.where(F.col("est_visits") >= line)
+    precision = 18
+    found = pages.agg(F.hll_sketch_estimate(F.hll_sketch_agg("access_id", precision)).alias("total"),
+                      F.expr(f"approx_top_k(page_id, {round(4 / share)}, {tracked})").alias("top")).first()
+    line = share * (1 - slack / 2) * (found["total"] or 0)
+    # the sketch may miss a little of every count
+    candidates = [t["item"] for t in found["top"] if t["count"] >= line * 0.9]
+    return (pages.where(F.col("page_id").isin(candidates)).groupBy("page_id")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("access_id", precision)).alias("est_visits"))
+            .where(F.col("est_visits") >= line))
 
 
 def approx_visit_time_quantiles(logs: DataFrame, probs=(0.01, 0.25, 0.5, 0.75, 0.99),

@@ -63,3 +63,13 @@ def test_degree_quantiles(spark, base):
         WHERE u IS NOT NULL GROUP BY u""").fetchall())
     for r in approximate.run_approx_degree_quantiles(spark, base).collect():
         assert _rank_ok(values, r["degree"], r["p"])
+
+
+def test_top_pages_with_copies_and_many_rare_pages(spark):
+    # page 1 draws 30 % of the visits, page 2 a little over 1 %, page 3 too few; a tenth of the rows are copies
+    pages = [1] * 30_000 + [2] * 1_200 + [3] * 450 + list(range(10, 68_360))
+    visits = spark.createDataFrame(list(enumerate(pages)), "access_id long, page_id long")
+    logs = visits.unionByName(visits.where("access_id % 10 = 0")).repartition(6)
+    got = {r["page_id"]: r["est_visits"] for r in approximate.approx_top_pages(logs).collect()}
+    assert set(got) == {1, 2} and abs(got[1] - 30_000) <= 500 and abs(got[2] - 1_200) <= 500
+    assert approximate.approx_top_pages(logs.limit(0)).count() == 0
