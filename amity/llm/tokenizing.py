@@ -21,7 +21,7 @@ class TextEncoder(dict):
     remembered.  Other vocabularies encode each text as a whole.
     """
 
-    def __init__(self, path: str, remembered: int = 1_200_000):
+    def __init__(self, path: str, remembered: int = 600_000):
         super().__init__()
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.by_word = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
