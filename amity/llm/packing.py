@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.llm.tokenizing import encoder
+from amity.llm.tokenizing import WORDS, encoder
 from amity.workspace import read_table
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -116,18 +116,20 @@ class Packer:
 
 
 def pack_examples(examples: DataFrame, tokenizer_file: str, end_id: int = 1, limits: Limits = Limits(),
-                  cut: bool = True, prompt_col: str | None = None, waiting: int = 1024) -> DataFrame:
+                  cut: bool = True, prompt_col: str | None = None, waiting: int = 1024,
+                  remembered: int = WORDS) -> DataFrame:
     """One row per placed piece of the ``text`` of every row, with its ids and its place.
 
     ``ids`` are little-endian unsigned 32-bit numbers.  A document's ids end with
     ``end_id``.  ``prompt_col`` names text that precedes ``text`` in the example
     and bears no loss.  ``sequence_id`` is unique over all tasks.
+    A Python worker remembers the ids of up to ``remembered`` words.
     """
     prompt = F.col(prompt_col) if prompt_col else F.lit(None).cast("string")
     closing = np.array([end_id], dtype="<u4").tobytes()
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = encoder(tokenizer_file).ids
+        encode = encoder(tokenizer_file, remembered).ids
         packer = Packer(limits, cut, waiting, TaskContext.get().partitionId() << 40)
         names = [c.split()[0] for c in PIECES.split(", ")]
 

@@ -12,6 +12,9 @@ from tokenizers import Tokenizer, pre_tokenizers
 _ODD_SPACE = regex.compile("[\x1c-\x1f]")
 _SPACE = regex.compile("[^\\s\x1c-\x1f]+(?:[\x1c-\x1f]+[^\\s\x1c-\x1f]*)*|[\x1c-\x1f]+[^\\s\x1c-\x1f]*")
 
+#: Words remembered per Python worker; a million take some 200 MB.
+WORDS = 1_200_000
+
 
 class TextEncoder(dict):
     """Maps a text to its ids as little-endian unsigned 32-bit numbers.
@@ -21,7 +24,7 @@ class TextEncoder(dict):
     remembered.  Other vocabularies encode each text as a whole.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = WORDS):
         super().__init__()
         self.tokenizer, self.remembered = Tokenizer.from_file(path), remembered
         self.by_word = bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
@@ -55,6 +58,6 @@ class TextEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, remembered: int = WORDS) -> TextEncoder:
     """One encoder per file and Python worker."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
