@@ -46,7 +46,8 @@ def repeat_by_source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pieces of documents with their ids and their place in a training sequence."""
-    return pack_examples(docs, default_tokenizer())
+    # the workers also hold what earlier stages left in memory
+    return pack_examples(docs, default_tokenizer(), remembered=600_000)
 
 
 STAGES = [
