@@ -103,7 +103,8 @@ def _shared_samples(dealt: DataFrame) -> DataFrame:
         starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
         several = np.minimum.reduceat(docs, starts) != np.maximum.reduceat(docs, starts)
         shared = np.repeat(several, np.diff(np.append(starts, len(docs))))
-        return pd.DataFrame({"doc_id": docs[shared], "hash": (key[0] << 32) | hashes[shared].astype(np.int64)})
+        # the key is a 32-bit number, too narrow for the shift
+        return pd.DataFrame({"doc_id": docs[shared], "hash": (int(key[0]) << 32) | hashes[shared].astype(np.int64)})
 
     return dealt.groupBy("bucket").applyInPandas(find, "doc_id long, hash long")
 

@@ -135,6 +135,16 @@ def test_substrings_match_brute_force(docs, rows):
         assert (found[doc_id]["n_removed"], found[doc_id]["n_spans"]) == (sum(gone), len(runs))
 
 
+def test_substrings_are_found_in_every_bucket(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 1000)
+    rng = random.Random(3)
+    shared = [prose(rng, 30)[:80] for _ in range(40)]
+    texts = [(i, f"{'<>'[i // 40]}{s}{'()'[i // 40]}") for i, s in enumerate(shared * 2)]
+    found = {r["doc_id"]: r["n_removed"] for r in substrings.remove_repeated_strings(
+        spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert found == {i: 80 * (i >= 40) for i in range(80)}
+
+
 def test_lines_keep_the_earliest(spark):
     long = "one two three four five six seven eight nine ten eleven"
     texts = [(1, long + "\nshort line"), (2, long.replace("five", "5") + "\nshort line\nnew"), (3, None), (4, ""),
