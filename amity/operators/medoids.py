@@ -1,17 +1,17 @@
-"""Exact medoids by discarding candidates with the triangle inequality.
+"""Exact medoids by discarding candidates with the slopes of the cost.
 
 The medoid of a group is the member whose sum of (unsquared) Euclidean distances to all
 members is smallest.  Few members need that sum worked out.  Each round:
 
 1. takes a random batch of the members still in question and brings it to the driver;
-2. sends the batch to all tasks, which add up its distances to the members they hold;
-   one number per task and candidate is shuffled;
-3. drops every member that can no longer win.  If c costs E(c) and the group weighs W, then
-   j costs at least E(c) - W d(j, c), and at least W times its distance from the mean.
-
-The rounds end when nobody is left.  For n members in three dimensions some multiple of
-the square root of n is worked out, so the distances grow with n to the power 1.5 instead
-of 2.  No member is copied, and a group that holds most of the rows spreads over all tasks.
+2. sends the batch to all tasks, which add up its distances to the members they hold, and
+   the slopes of these sums; a few numbers per task and candidate are shuffled;
+3. drops every member that can no longer win.  The sum is a convex function of the place, so
+   it lies nowhere below the plane that touches it at a candidate.
+
+The rounds end when nobody is left.  Each leaves a small share of the members around the
+place of least cost, so that the number of candidates hardly grows with the group.  No
+member is copied, and a group that holds most of the rows spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -25,10 +25,11 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from amity.functions.hashing import unit_hash
 from amity.functions.vectors import distance_matrix
 
 #: Candidates per group in the first round, which doubles from round to round, and for all groups at most.
-FIRST_BATCH, LARGEST_BATCH = 1024, 32_768
+FIRST_BATCH, LARGEST_BATCH = 64, 32_768
 #: Rounding may move a bound or a cost by this share.
 ROUNDING = 1e-9
 
@@ -37,93 +38,123 @@ ROUNDING = 1e-9
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _cost_and_slope(places: np.ndarray, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per place, the weighted sum of its distances to the members, and the slope of that sum."""
+    apart = distance_matrix(places, members)
+    found = [apart @ weights]
+    # a member has no slope at its own place, where all differences are zero
+    share = weights / np.maximum(apart, np.finfo(float).tiny * 1e16)
+    for j in range(places.shape[1]):
+        np.subtract.outer(places[:, j], members[:, j], out=apart)
+        found.append(np.einsum("ij,ij->i", apart, share))
+    return np.column_stack(found)
+
+
 def _costs(members: DataFrame, cols: list[str], candidates: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """For every candidate of every group, the sum of its distances to the group's members."""
+    """For every candidate of every group, the sum of its distances to the group's members, and its slope."""
+    names = [f"s{j}" for j in range(len(cols) + 1)]
+
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {g: np.zeros(len(c)) for g, c in candidates.items()}
+        totals = {g: np.zeros((len(c), len(names))) for g, c in candidates.items()}
         for batch in batches:
             for g, rows in batch.groupby("_g"):
                 if g in totals:
                     x, w = rows[cols].to_numpy(dtype=float), rows["_w"].to_numpy(dtype=float)
                     for s in range(0, len(x), 1024):
                         for t in range(0, len(totals[g]), 64):
-                            part = distance_matrix(candidates[g][t:t + 64], x[s:s + 1024])
-                            totals[g][t:t + 64] += part @ w[s:s + 1024]
+                            totals[g][t:t + 64] += _cost_and_slope(candidates[g][t:t + 64], x[s:s + 1024], w[s:s + 1024])
         for g, total in totals.items():
-            yield pd.DataFrame({"_g": g, "nth": np.arange(len(total)), "cost": total})
+            yield pd.DataFrame(total, columns=names).assign(_g=g, nth=np.arange(len(total)))[["_g", "nth", *names]]
 
-    rows = (members.mapInPandas(add_up, "_g int, nth int, cost double")
-            .groupBy("_g", "nth").agg(F.sum("cost").alias("cost")).toPandas().sort_values(["_g", "nth"]))
-    return {g: part["cost"].to_numpy() for g, part in rows.groupby("_g")}
+    schema = "_g int, nth int, " + ", ".join(f"{n} double" for n in names)
+    rows = (members.mapInPandas(add_up, schema).groupBy("_g", "nth").agg(*[F.sum(n).alias(n) for n in names])
+            .toPandas().sort_values(["_g", "nth"]))
+    return {g: part[names].to_numpy() for g, part in rows.groupby("_g")}
 
 
 def _still_possible(rows: DataFrame, cols: list[str], known: dict[int, tuple]) -> DataFrame:
-    """The ``rows`` that may still win, with the raised lower bound of their cost.
+    """The ``rows`` that may still win.
 
-    ``known`` holds, per group, the last candidates with their costs, the group's weight,
-    its mean and the highest cost that can still win.
+    ``known`` holds, per group, the last candidates with their costs and slopes, the group's
+    mean and the highest cost that can still win.
     """
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for g, rows in batch.groupby("_g"):
                 if g not in known:
+                    yield rows
                     continue
-                points, costs, weight, mean, limit = known[g]
-                bound = np.maximum(rows["_bound"], weight * distance_matrix(rows[cols].to_numpy(dtype=float), mean[None])[:, 0])
-                rows, bound = rows[bound <= limit], bound[bound <= limit].to_numpy()
+                points, costs, mean, limit = known[g]
+                slopes = costs[:, 1:]
+                # places count from the mean, which keeps the products small
+                level = costs[:, 0] - np.einsum("ij,ij->i", slopes, points - mean)
                 x = rows[cols].to_numpy(dtype=float)
-                for s in range(0, len(x), 64):
-                    for t in range(0, len(points), 1024):
-                        apart = distance_matrix(x[s:s + 64], points[t:t + 1024])
-                        # a candidate itself is settled
-                        low = np.where(apart == 0, np.inf, costs[t:t + 1024] - weight * apart)
-                        bound[s:s + 64] = np.maximum(bound[s:s + 64], low.max(axis=1))
-                yield rows.assign(_bound=bound)[bound <= limit]
+                left = np.ones(len(x), dtype=bool)
+                for t in range(0, len(points), 64):
+                    at = np.flatnonzero(left)
+                    left[at] = ((x[at] - mean) @ slopes[t:t + 64].T + level[t:t + 64]).max(axis=1, initial=-np.inf) <= limit
+                # a candidate itself is settled
+                for t in range(0, len(points), 1024):
+                    at = np.flatnonzero(left)
+                    for s in range(0, len(at), 1024):
+                        part = at[s:s + 1024]
+                        left[part] = (distance_matrix(x[part], points[t:t + 1024]) > 0).all(axis=1)
+                yield rows[left]
 
     return rows.mapInPandas(keep, rows.schema)
 
 
 def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol: float = 1e-12,
-                  first_batch: int = FIRST_BATCH) -> DataFrame:
+                  first_batch: int = FIRST_BATCH, weight: str | None = None) -> DataFrame:
     """(group..., cols..., cost, n): the exact medoid of every group, computed at once.
 
-    Every row of ``df`` is one member; rows without a group take no part.  Costs within
+    Every row of ``df`` is one member, or as many as its column ``weight`` says if no vector of a
+    group is repeated; rows without a group take no part.  Costs within
     ``rel_tol`` (relative) of the smallest count as tied; ties go to the lexicographically
     smallest vector.  ``n`` is the number of members of the group.  The driver holds one row
     per group and one batch of candidates.
     """
     spark = df.sparkSession
-    held = [df.dropna(subset=group_cols).groupBy(*group_cols, *[F.col(c).cast("double").alias(c) for c in cols])
-            .agg(F.count("*").alias("_w")).persist(StorageLevel.MEMORY_AND_DISK)]
+    vectors = [*group_cols, *[F.col(c).cast("double").alias(c) for c in cols]]
+    grouped = df.dropna(subset=group_cols)
+    grouped = (grouped.select(*vectors, F.col(weight).alias("_w")) if weight
+               else grouped.groupBy(*vectors).agg(F.count("*").alias("_w")))
+    held = [grouped.persist(StorageLevel.MEMORY_AND_DISK)]
     try:
-        weight = F.sum("_w")
+        total = F.sum("_w")
         groups = held[0].groupBy(*group_cols).agg(
-            weight.alias("n"), *[(F.sum(F.col(c) * F.col("_w")) / weight).alias(c) for c in cols]).collect()
+            total.alias("n"), F.count("*").alias("_rows"),
+            *[(F.sum(F.col(c) * F.col("_w")) / total).alias(c) for c in cols]).collect()
         result_schema = held[0].drop("_w").withColumns({"cost": F.lit(0.0), "n": F.lit(0).cast("long")}).schema
         if not groups:
             return spark.createDataFrame([], result_schema)
-        numbers = spark.createDataFrame([(*[r[c] for c in group_cols], g) for g, r in enumerate(groups)],
-                                        held[0].select(*group_cols, F.lit(0).alias("_g")).schema)
-        members = held[0].join(F.broadcast(numbers), group_cols).select("_g", *cols, "_w")
-        alive = members.drop("_w").withColumn("_bound", F.lit(0.0))
+        numbers = spark.createDataFrame([(*[r[c] for c in group_cols], g, r["_rows"]) for g, r in enumerate(groups)],
+                                        held[0].select(*group_cols, F.lit(0).alias("_g"),
+                                                       F.lit(0).cast("long").alias("_rows")).schema)
+        numbered = held[0].join(F.broadcast(numbers), group_cols)
+        members = numbered.select("_g", *cols, "_w")
+        alive = members.drop("_w")
+        # the first batch is drawn from a few times as many rows, so that no group is sorted as a whole
+        drawn = numbered.where(unit_hash(*cols) * F.col("_rows") < 4 * first_batch + 100).select("_g", *cols)
         best = {g: (np.inf, []) for g in range(len(groups))}  # lowest cost so far, and all within the tolerance
         at_random = Window.partitionBy("_g").orderBy(F.xxhash64(*cols), *cols)
         batch = first_batch
         while True:
             most = max(min(batch, LARGEST_BATCH // len(groups)), 1)
-            picked = alive.withColumn("_nth", F.row_number().over(at_random)).where(F.col("_nth") <= most).toPandas()
+            picked = drawn.withColumn("_nth", F.row_number().over(at_random)).where(F.col("_nth") <= most).toPandas()
             if picked.empty:
                 break
             candidates = {g: rows[cols].to_numpy(dtype=float) for g, rows in picked.groupby("_g")}
             known = {}
             for g, costs in _costs(members, cols, candidates).items():
-                low = min(best[g][0], costs.min())
-                tied = [*best[g][1], *zip(costs.tolist(), map(tuple, candidates[g].tolist()))]
+                low = min(best[g][0], costs[:, 0].min())
+                tied = [*best[g][1], *zip(costs[:, 0].tolist(), map(tuple, candidates[g].tolist()))]
                 best[g] = (low, [t for t in tied if t[0] <= low + abs(low) * rel_tol])
                 mean = np.array([groups[g][c] for c in cols])
-                known[g] = (candidates[g], costs, groups[g]["n"], mean, low * (1 + rel_tol + ROUNDING))
+                known[g] = (candidates[g], costs, mean, low * (1 + rel_tol + ROUNDING))
             alive = _still_possible(alive, cols, known).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(alive)
+            drawn = alive
             batch *= 2
     finally:
         for frame in held:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from amity.operators import medoids
 from amity.operators.clustering import MEANS, MEDOIDS, fit, label
 from amity.operators.medoids import exact_medoids
 
@@ -130,3 +131,19 @@ def test_a_thousand_centres_are_assigned_by_the_same_rule(spark):
     assert few == want[:, :20].argmin(axis=1).tolist()
     f = fit(df, COLS, centres, MEANS, 2)
     assert f.iterations == 2 and sum(f.rounds[0].counts) == 4000 and f.rounds[0].ids == sorted(set(want.argmin(axis=1)))
+
+
+def test_exact_medoids_work_out_few_candidates(spark, monkeypatch):
+    worked_out, costs = [], medoids._costs
+
+    def counted(members, cols, candidates):
+        worked_out.extend(len(c) for c in candidates.values())
+        return costs(members, cols, candidates)
+
+    monkeypatch.setattr(medoids, "_costs", counted)
+    points = np.random.default_rng(4).normal(size=(6000, 3))
+    (got,) = exact_medoids(spark.createDataFrame([("a", *map(float, p)) for p in points],
+                                                 "g string, x double, y double, z double"), ["g"], COLS).collect()
+    sums = [np.sqrt(((points - p) ** 2).sum(axis=1)).sum() for p in points]
+    assert [got[c] for c in COLS] == list(points[np.argmin(sums)])
+    assert sum(worked_out) < 500
