@@ -6,6 +6,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from amity.operators import quality
 from amity.plans import clustering
 from tests.conftest import data_root
 
@@ -124,3 +125,19 @@ def test_exact_silhouette_matches_brute_force(spark):
     for c in range(k):
         assert abs(approx[c]["silhouette"] - s[lab == c].mean()) <= 0.02
         assert abs(approx[c]["overall"] - s.mean()) <= 0.02
+
+
+def test_exact_silhouette_adds_up_over_shares_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LARGEST_SHARE", 20)
+    rng = np.random.default_rng(8)
+    points, labels = rng.normal(size=(300, 2)).round(1), rng.integers(0, 3, 300)
+    rows = spark.createDataFrame([(*map(float, p), int(c)) for p, c in zip(points, labels)],
+                                 "x double, y double, cluster_id int")
+    got = {r["cluster_id"]: r["silhouette"] for r in
+           quality.exact_silhouette(rows, ["x", "y"], block_size=7).collect()}
+    apart = np.sqrt(((points[:, None] - points[None]) ** 2).sum(axis=2))
+    means = np.stack([apart[:, labels == c].sum(axis=1) / (np.sum(labels == c) - (labels == c)) for c in range(3)], axis=1)
+    own = means[np.arange(300), labels]
+    means[np.arange(300), labels] = np.inf
+    each = (means.min(axis=1) - own) / np.maximum(means.min(axis=1), own)
+    assert got == pytest.approx({c: each[labels == c].mean() for c in range(3)})
