@@ -1,23 +1,26 @@
-"""Exact medoids by discarding candidates with the slopes of the cost.
+"""Exact medoids by discarding candidates with the slope and the curvature of the cost.
 
 The medoid of a group is the member whose sum of (unsquared) Euclidean distances to all
 members is smallest.  Few members need that sum worked out.  Each round:
 
-1. takes a random batch of the members still in question and brings it to the driver;
-2. sends the batch to all tasks, which add up its distances to the members they hold, and
-   the slopes of these sums; a few numbers per task and candidate are shuffled;
+1. brings a few candidates to the driver: first the most central ones of a random sample of
+   the group, later the members in question whose lower bound is smallest;
+2. sends them to all tasks, which add up their distances to the members they hold, and the
+   slopes and curvatures of these sums; a few numbers per task and candidate are shuffled;
 3. drops every member that can no longer win.  The sum is a convex function of the place, so
-   it lies nowhere below the plane that touches it at a candidate.
+   it lies nowhere below a bowl that touches it at a candidate.
 
-The rounds end when nobody is left.  Each leaves a small share of the members around the
-place of least cost, so that the number of candidates hardly grows with the group.  No
-member is copied, and a group that holds most of the rows spreads over all tasks.
+The rounds end when nobody is left.  The first one leaves a few members around the place of
+least cost, so that the number of candidates does not grow with the group.  If the members lie
+on a line, the bowls are flat, and a few more rounds are needed.  No member is copied, and
+a group that holds most of the rows spreads over all tasks.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,11 +28,14 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from amity.functions.hashing import unit_hash
 from amity.functions.vectors import distance_matrix
 
 #: Candidates per group in the first round, which doubles from round to round, and for all groups at most.
-FIRST_BATCH, LARGEST_BATCH = 64, 32_768
+FIRST_BATCH, LARGEST_BATCH = 8, 32_768
+#: Members per group, and for all groups, from which the first candidates are chosen.
+SAMPLE, LARGEST_SAMPLE = 2000, 200_000
+#: Members that a task packs at once.
+BLOCK = 200_000
 #: Rounding may move a bound or a cost by this share.
 ROUNDING = 1e-9
 
@@ -38,31 +44,79 @@ ROUNDING = 1e-9
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _cost_and_slope(places: np.ndarray, members: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Per place, the weighted sum of its distances to the members, and the slope of that sum."""
+def _reach(places: np.ndarray) -> float:
+    """How far from the ``places`` their curvatures hold: as far as they are apart."""
+    return float(np.linalg.norm(np.ptp(places, axis=0)))
+
+
+def _shape_of_cost(places: np.ndarray, members: np.ndarray, weights: np.ndarray, reach: float) -> np.ndarray:
+    """Per place, the weighted sum of its distances to the members, the weight of members at the
+    place itself, the slope of the sum without these, and its least curvature within ``reach`` (upper triangle).
+
+    Moving by d from a place at distance a changes that distance by the slope times d, and by at
+    least (d^2 - (share of d towards the member)^2) / (2 a + 2 |d|) more.
+    """
     apart = distance_matrix(places, members)
-    found = [apart @ weights]
+    found = [apart @ weights, (apart == 0) @ weights]
     # a member has no slope at its own place, where all differences are zero
-    share = weights / np.maximum(apart, np.finfo(float).tiny * 1e16)
+    scale = 1 / np.maximum(apart, np.finfo(float).tiny * 1e16)
+    towards = []
     for j in range(places.shape[1]):
-        np.subtract.outer(places[:, j], members[:, j], out=apart)
-        found.append(np.einsum("ij,ij->i", apart, share))
+        towards.append(np.subtract.outer(places[:, j], members[:, j]) * scale)
+        found.append(towards[j] @ weights)
+    bend = np.where(apart > 0, weights, 0.0) / np.maximum(apart + reach, np.finfo(float).tiny * 1e16)
+    total = bend.sum(axis=1)
+    for j, one in enumerate(towards):
+        part = one * bend
+        for k in range(j, len(towards)):
+            found.append((total if j == k else 0.0) - np.einsum("ij,ij->i", part, towards[k]))
     return np.column_stack(found)
 
 
+def _packed(rows: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
+    """(group..., _rows, n, _block): the members in blocks of one group, so that each round reads them fast.
+
+    A block holds the coordinates and the weight of every member as doubles.
+    """
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def blocks() -> pd.DataFrame:
+            parts = [(rows[group_cols].iloc[:1], rows) for _, rows in pd.concat(held).groupby(group_cols)]
+            return pd.concat([key.assign(_rows=len(rows), n=rows["_w"].sum(),
+                                         _block=rows[[*cols, "_w"]].to_numpy(dtype=float).tobytes())
+                              for key, rows in parts])
+
+        held = []
+        for batch in batches:
+            if len(batch):
+                held.append(batch)
+            if sum(map(len, held)) >= BLOCK:
+                yield blocks()
+                held = []
+        if held:
+            yield blocks()
+
+    schema = rows.select(*group_cols).schema.add("_rows", "long").add("n", "long").add("_block", "binary")
+    return rows.mapInPandas(pack, schema)
+
+
 def _costs(members: DataFrame, cols: list[str], candidates: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """For every candidate of every group, the sum of its distances to the group's members, and its slope."""
-    names = [f"s{j}" for j in range(len(cols) + 1)]
+    """For every candidate of every group, the sum of its distances to the group's members, and its shape."""
+    names = [f"s{j}" for j in range(2 + len(cols) + len(cols) * (len(cols) + 1) // 2)]
+    width = len(cols) + 1
 
     def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = {g: np.zeros((len(c), len(names))) for g, c in candidates.items()}
+        reach = {g: _reach(c) for g, c in candidates.items()}
         for batch in batches:
-            for g, rows in batch.groupby("_g"):
+            for g, block in zip(batch["_g"], batch["_block"]):
                 if g in totals:
-                    x, w = rows[cols].to_numpy(dtype=float), rows["_w"].to_numpy(dtype=float)
-                    for s in range(0, len(x), 1024):
-                        for t in range(0, len(totals[g]), 64):
-                            totals[g][t:t + 64] += _cost_and_slope(candidates[g][t:t + 64], x[s:s + 1024], w[s:s + 1024])
+                    rows = np.frombuffer(block).reshape(-1, width)
+                    for t in range(0, len(totals[g]), 64):
+                        places = candidates[g][t:t + 64]
+                        step = 16_384 // len(places)
+                        for s in range(0, len(rows), step):
+                            part = rows[s:s + step]
+                            totals[g][t:t + 64] += _shape_of_cost(places, part[:, :-1], part[:, -1], reach[g])
         for g, total in totals.items():
             yield pd.DataFrame(total, columns=names).assign(_g=g, nth=np.arange(len(total)))[["_g", "nth", *names]]
 
@@ -72,36 +126,80 @@ def _costs(members: DataFrame, cols: list[str], candidates: dict[int, np.ndarray
     return {g: part[names].to_numpy() for g, part in rows.groupby("_g")}
 
 
-def _still_possible(rows: DataFrame, cols: list[str], known: dict[int, tuple]) -> DataFrame:
-    """The ``rows`` that may still win.
+def _least_costs(x: np.ndarray, place: np.ndarray, shape: np.ndarray, reach: float) -> np.ndarray:
+    """Lower bounds of the cost at the places ``x``, from its shape at one ``place``."""
+    size = len(place)
+    bend = np.zeros((size, size))
+    bend[np.triu_indices(size)] = shape[2 + size:]
+    bend = bend + bend.T - np.diag(bend.diagonal())
+    way = x - place
+    far = np.sqrt(np.einsum("ij,ij->i", way, way))
+    # beyond the reach a convex function rises at least as fast as up to there
+    holds = reach / np.maximum(far, max(reach, np.finfo(float).tiny))
+    curved = np.maximum(np.einsum("ij,ij->i", way @ bend, way), 0.0)
+    return shape[0] + shape[1] * far + way @ shape[2:2 + size] + holds * curved / 2
+
+
+def _still_possible(blocks: DataFrame, cols: list[str], known: dict[int, tuple], first: bool) -> DataFrame:
+    """The members that may still win, in blocks that hold the largest lower bound of their cost as weight.
 
-    ``known`` holds, per group, the last candidates with their costs and slopes, the group's
-    mean and the highest cost that can still win.
+    ``known`` holds, per group, the last candidates, the shapes of their costs and the highest
+    cost that can still win.  The ``first`` time, no bounds are known.
     """
+    width = len(cols) + 1
+
+    def left(g: int, block: bytes) -> bytes:
+        if g not in known:
+            return block
+        places, shapes, limit = known[g]
+        reach = _reach(places)
+        rows = np.frombuffer(block).reshape(-1, width).copy()
+        if first:
+            rows[:, -1] = 0.0
+        # the cheapest candidate rules out most
+        for c in np.argsort(shapes[:, 0]):
+            x = rows[:, :-1]
+            rows[:, -1] = np.maximum(rows[:, -1], _least_costs(x, places[c], shapes[c], reach))
+            # a candidate itself is settled
+            rows = rows[(rows[:, -1] <= limit) & (x != places[c]).any(axis=1)]
+        return rows.tobytes()
+
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for g, rows in batch.groupby("_g"):
-                if g not in known:
-                    yield rows
-                    continue
-                points, costs, mean, limit = known[g]
-                slopes = costs[:, 1:]
-                # places count from the mean, which keeps the products small
-                level = costs[:, 0] - np.einsum("ij,ij->i", slopes, points - mean)
-                x = rows[cols].to_numpy(dtype=float)
-                left = np.ones(len(x), dtype=bool)
-                for t in range(0, len(points), 64):
-                    at = np.flatnonzero(left)
-                    left[at] = ((x[at] - mean) @ slopes[t:t + 64].T + level[t:t + 64]).max(axis=1, initial=-np.inf) <= limit
-                # a candidate itself is settled
-                for t in range(0, len(points), 1024):
-                    at = np.flatnonzero(left)
-                    for s in range(0, len(at), 1024):
-                        part = at[s:s + 1024]
-                        left[part] = (distance_matrix(x[part], points[t:t + 1024]) > 0).all(axis=1)
-                yield rows[left]
-
-    return rows.mapInPandas(keep, rows.schema)
+            kept = batch.assign(_block=[left(*b) for b in zip(batch["_g"], batch["_block"])])
+            yield kept[kept["_block"].map(len) > 0]
+
+    return blocks.mapInPandas(keep, blocks.schema)
+
+
+def _picked(blocks: DataFrame, cols: list[str], pick: Callable[[int, bytes, np.ndarray], np.ndarray]) -> DataFrame:
+    """(_g, coordinates..., _w): the rows that ``pick`` takes from every block."""
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for g, block in zip(batch["_g"], batch["_block"]):
+                rows = pick(g, block, np.frombuffer(block).reshape(-1, len(cols) + 1))
+                yield pd.DataFrame(rows, columns=[*cols, "_w"]).assign(_g=g)
+
+    return blocks.mapInPandas(take, "_g int, " + ", ".join(f"`{c}` double" for c in [*cols, "_w"]))
+
+
+def _sample(members: DataFrame, cols: list[str], sizes: list[int], most: int) -> DataFrame:
+    """About ``most`` members of every group, spread over all blocks."""
+    steps = [max(size // most, 1) for size in sizes]
+    return _picked(members, cols, lambda g, block, rows: rows[zlib.crc32(block) % steps[g]::steps[g]])
+
+
+def _lowest(alive: DataFrame, cols: list[str], most: int) -> DataFrame:
+    """The ``most`` members of every group with the smallest lower bounds."""
+    nth = F.row_number().over(Window.partitionBy("_g").orderBy("_w", *cols))
+    some = _picked(alive, cols, lambda g, block, rows: rows[np.argsort(rows[:, -1], kind="stable")[:most]])
+    return some.withColumn("_nth", nth).where(F.col("_nth") <= most)
+
+
+def _most_central(sample: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` rows of a sample with the smallest distance sums."""
+    sums = np.concatenate([distance_matrix(sample[s:s + 256], sample).sum(axis=1) for s in range(0, len(sample), 256)])
+    return sample[np.argsort(sums, kind="stable")[:most]]
 
 
 def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol: float = 1e-12,
@@ -112,49 +210,43 @@ def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol
     group is repeated; rows without a group take no part.  Costs within
     ``rel_tol`` (relative) of the smallest count as tied; ties go to the lexicographically
     smallest vector.  ``n`` is the number of members of the group.  The driver holds one row
-    per group and one batch of candidates.
+    per group, one sample and one batch of candidates.
     """
     spark = df.sparkSession
     vectors = [*group_cols, *[F.col(c).cast("double").alias(c) for c in cols]]
     grouped = df.dropna(subset=group_cols)
     grouped = (grouped.select(*vectors, F.col(weight).alias("_w")) if weight
                else grouped.groupBy(*vectors).agg(F.count("*").alias("_w")))
-    held = [grouped.persist(StorageLevel.MEMORY_AND_DISK)]
+    members = _packed(grouped, group_cols, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    held = [members]
     try:
-        total = F.sum("_w")
-        groups = held[0].groupBy(*group_cols).agg(
-            total.alias("n"), F.count("*").alias("_rows"),
-            *[(F.sum(F.col(c) * F.col("_w")) / total).alias(c) for c in cols]).collect()
-        result_schema = held[0].drop("_w").withColumns({"cost": F.lit(0.0), "n": F.lit(0).cast("long")}).schema
+        groups = members.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.sum("_rows").alias("_rows")).collect()
+        result_schema = grouped.drop("_w").withColumns({"cost": F.lit(0.0), "n": F.lit(0).cast("long")}).schema
         if not groups:
             return spark.createDataFrame([], result_schema)
-        numbers = spark.createDataFrame([(*[r[c] for c in group_cols], g, r["_rows"]) for g, r in enumerate(groups)],
-                                        held[0].select(*group_cols, F.lit(0).alias("_g"),
-                                                       F.lit(0).cast("long").alias("_rows")).schema)
-        numbered = held[0].join(F.broadcast(numbers), group_cols)
-        members = numbered.select("_g", *cols, "_w")
-        alive = members.drop("_w")
-        # the first batch is drawn from a few times as many rows, so that no group is sorted as a whole
-        drawn = numbered.where(unit_hash(*cols) * F.col("_rows") < 4 * first_batch + 100).select("_g", *cols)
+        numbers = spark.createDataFrame([(*[r[c] for c in group_cols], g) for g, r in enumerate(groups)],
+                                        grouped.select(*group_cols, F.lit(0).alias("_g")).schema)
+        alive = members = members.join(F.broadcast(numbers), group_cols).select("_g", "_block")
         best = {g: (np.inf, []) for g in range(len(groups))}  # lowest cost so far, and all within the tolerance
-        at_random = Window.partitionBy("_g").orderBy(F.xxhash64(*cols), *cols)
         batch = first_batch
         while True:
             most = max(min(batch, LARGEST_BATCH // len(groups)), 1)
-            picked = drawn.withColumn("_nth", F.row_number().over(at_random)).where(F.col("_nth") <= most).toPandas()
-            if picked.empty:
+            first = batch == first_batch
+            picked = (_sample(members, cols, [r["_rows"] for r in groups], max(min(SAMPLE, LARGEST_SAMPLE // len(groups)), 1))
+                      if first else _lowest(alive, cols, most)).toPandas()
+            if picked.empty and not first:
                 break
             candidates = {g: rows[cols].to_numpy(dtype=float) for g, rows in picked.groupby("_g")}
+            if first:
+                candidates = {g: _most_central(sample, most) for g, sample in candidates.items()}
             known = {}
             for g, costs in _costs(members, cols, candidates).items():
                 low = min(best[g][0], costs[:, 0].min())
                 tied = [*best[g][1], *zip(costs[:, 0].tolist(), map(tuple, candidates[g].tolist()))]
                 best[g] = (low, [t for t in tied if t[0] <= low + abs(low) * rel_tol])
-                mean = np.array([groups[g][c] for c in cols])
-                known[g] = (candidates[g], costs, mean, low * (1 + rel_tol + ROUNDING))
-            alive = _still_possible(alive, cols, known).persist(StorageLevel.MEMORY_AND_DISK)
+                known[g] = (candidates[g], costs, low * (1 + rel_tol + ROUNDING))
+            alive = _still_possible(alive, cols, known, first).persist(StorageLevel.MEMORY_AND_DISK)
             held.append(alive)
-            drawn = alive
             batch *= 2
     finally:
         for frame in held:

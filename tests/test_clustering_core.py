@@ -147,3 +147,24 @@ def test_exact_medoids_work_out_few_candidates(spark, monkeypatch):
     sums = [np.sqrt(((points - p) ** 2).sum(axis=1)).sum() for p in points]
     assert [got[c] for c in COLS] == list(points[np.argmin(sums)])
     assert sum(worked_out) < 500
+
+
+def test_exact_medoids_of_large_groups_need_no_more_candidates(spark, monkeypatch):
+    worked_out, costs = [], medoids._costs
+
+    def counted(members, cols, candidates):
+        worked_out.extend(len(c) for c in candidates.values())
+        return costs(members, cols, candidates)
+
+    monkeypatch.setattr(medoids, "_costs", counted)
+    points = np.random.default_rng(6).normal(size=(20_000, 3))
+    # in the second group, a third of the members share one place off the middle
+    groups = {"a": points, "b": np.concatenate([points[:8000], np.tile([0.1, 0.1, 0.0], (4000, 1))])}
+    rows = spark.createDataFrame([(g, *p) for g, members in groups.items() for p in members.tolist()],
+                                 "g string, x double, y double, z double")
+    for got in exact_medoids(rows, ["g"], COLS).collect():
+        members = groups[got["g"]]
+        near = members[np.argsort((members**2).sum(axis=1))[:500]]
+        sums = [np.sqrt(((members - p) ** 2).sum(axis=1)).sum() for p in near]
+        assert [got[c] for c in COLS] == list(near[np.argmin(sums)]) and got["cost"] == pytest.approx(min(sums))
+    assert sum(worked_out) < 100
