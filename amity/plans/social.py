@@ -157,13 +157,19 @@ FROM access_logs GROUP BY access_type
 
 
 def daily_visit_counts(logs: DataFrame) -> DataFrame:
-    """Visits, distinct visitors and distinct pages per day (1440 minutes)."""
-    visits = unique_visits(logs, "access_time", "user_id", "page_id",
-                           where=F.col("access_time").isNotNull())
-    return (visits.withColumn("day", F.floor(F.col("access_time") / 1440).cast("int"))
-            .groupBy("day").agg(F.count(F.lit(1)).alias("visits"),
-                                F.count_distinct("user_id").alias("visitors"),
-                                F.count_distinct("page_id").alias("pages")))
+    """Visits, distinct visitors and distinct pages per day (1440 minutes).
+
+    Each kind of id is de-duplicated on its own, so that tasks hold narrow rows.
+    """
+    day = F.floor(F.col("access_time") / 1440).cast("int").alias("day")
+    timed = logs.where(F.col("access_time").isNotNull())
+    names = {"access_id": "visits", "user_id": "visitors", "page_id": "pages"}
+    counts = None
+    for key in names:
+        part = timed.select(day, key).distinct().groupBy("day").agg(F.count(key).alias("n")).select(
+            "day", *[(F.col("n") if k == key else F.lit(0).cast("long")).alias(name) for k, name in names.items()])
+        counts = part if counts is None else counts.unionByName(part)
+    return counts.groupBy("day").agg(*[F.sum(name).alias(name) for name in names.values()])
 
 
 DAILY_VISIT_COUNTS_SQL = """

@@ -41,3 +41,10 @@ def test_matches_sql(spark, name, run, sql, folder):
     want = rows_of_sql(base, sql)
     assert got, name
     assert_same_rows(got, want)
+
+
+def test_daily_counts_hold_narrow_rows(spark, sf001):
+    plan = social.run_daily_visit_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    # one pass over all ids at once would copy every visit for each kind of id
+    assert "Expand" not in plan
+    assert not any("user_id" in line and "page_id" in line for line in plan.splitlines() if "Exchange" in line)
