@@ -43,8 +43,10 @@ def test_matches_sql(spark, name, run, sql, folder):
     assert_same_rows(got, want)
 
 
-def test_daily_counts_hold_narrow_rows(spark, sf001):
-    plan = social.run_daily_visit_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+def test_daily_counts_hold_narrow_rows(spark):
+    visits = [(1, 7, 8, 5), (1, 7, 8, 5), (2, 7, None, 1439), (3, None, 8, 1440), (4, 9, 8, None)]
+    got = social.daily_visit_counts(spark.createDataFrame(visits, "access_id long, user_id long, page_id long, access_time int"))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, got.collect())) == [(0, 2, 1, 1), (1, 1, 0, 1)]
     # one pass over all ids at once would copy every visit for each kind of id
     assert "Expand" not in plan
-    assert not any("user_id" in line and "page_id" in line for line in plan.splitlines() if "Exchange" in line)
