@@ -5,10 +5,12 @@ members is smallest.  Few members need that sum worked out.  Each round:
 
 1. brings a few candidates to the driver: first the most central ones of a random sample of
    the group, later the members in question whose lower bound is smallest;
-2. sends them to all tasks, which add up their distances to the members they hold, and the
-   slopes and curvatures of these sums; a few numbers per task and candidate are shuffled;
+2. sends them to all tasks, together with the place where the sum is about least, whether a
+   member is there or not.  The tasks add up the distances to the members they hold, and the
+   slopes and curvatures of these sums; a few numbers per task and place are shuffled;
 3. drops every member that can no longer win.  The sum is a convex function of the place, so
-   it lies nowhere below a bowl that touches it at a candidate.
+   it lies nowhere below a bowl that touches it at one of these places.  The bowl at the least
+   sum leaves only the members next to it.
 
 The rounds end when nobody is left.  The first one leaves a few members around the place of
 least cost, so that the number of candidates does not grow with the group.  If the members lie
@@ -28,7 +30,7 @@ from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from amity.functions.vectors import distance_matrix
+from amity.functions.vectors import distance_matrix, nearest_rows
 
 #: Candidates per group in the first round, which doubles from round to round, and for all groups at most.
 FIRST_BATCH, LARGEST_BATCH = 8, 32_768
@@ -45,8 +47,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _reach(places: np.ndarray) -> float:
-    """How far from the ``places`` their curvatures hold: as far as they are apart."""
-    return float(np.linalg.norm(np.ptp(places, axis=0)))
+    """How far from the ``places`` their curvatures hold: as far as the candidates mostly are from the last place."""
+    return float(np.median(np.linalg.norm(places[:-1] - places[-1], axis=1)))
+
+
+def _curvature(shape: np.ndarray, size: int) -> np.ndarray:
+    """The curvature of a cost as a matrix, from its shape at a place with ``size`` coordinates."""
+    bend = np.zeros((size, size))
+    bend[np.triu_indices(size)] = shape[2 + size:]
+    return bend + bend.T - np.diag(bend.diagonal())
+
+
+def _lowest_place(places: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    """About where the cost is least, by slope and curvature at the cheapest of the ``places``."""
+    size = places.shape[1]
+    cheapest = shapes[:, 0].argmin()
+    shape = shapes[cheapest]
+    return places[cheapest] - np.linalg.pinv(_curvature(shape, size), hermitian=True) @ shape[2:2 + size]
 
 
 def _shape_of_cost(places: np.ndarray, members: np.ndarray, weights: np.ndarray, reach: float) -> np.ndarray:
@@ -73,14 +90,15 @@ def _shape_of_cost(places: np.ndarray, members: np.ndarray, weights: np.ndarray,
     return np.column_stack(found)
 
 
-def _packed(rows: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
+def packed(rows: DataFrame, group_cols: list[str], cols: list[str]) -> DataFrame:
     """(group..., _rows, n, _block): the members in blocks of one group, so that each round reads them fast.
 
     A block holds the coordinates and the weight of every member as doubles.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def blocks() -> pd.DataFrame:
-            parts = [(rows[group_cols].iloc[:1], rows) for _, rows in pd.concat(held).groupby(group_cols)]
+            whole = pd.concat(held)
+            parts = [(rows[group_cols].iloc[:1], rows) for _, rows in (whole.groupby(group_cols) if group_cols else [(0, whole)])]
             return pd.concat([key.assign(_rows=len(rows), n=rows["_w"].sum(),
                                          _block=rows[[*cols, "_w"]].to_numpy(dtype=float).tobytes())
                               for key, rows in parts])
@@ -99,6 +117,44 @@ def _packed(rows: DataFrame, group_cols: list[str], cols: list[str]) -> DataFram
     return rows.mapInPandas(pack, schema)
 
 
+def _hashes(rows: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every row of doubles."""
+    total = np.zeros(len(rows), dtype=np.uint64)
+    for column in rows.T:
+        total ^= np.ascontiguousarray(column + 0.0).view(np.uint64)
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total ^= total >> np.uint64(29)
+    total *= np.uint64(0xBF58476D1CE4E5B9)
+    return total ^ (total >> np.uint64(32))
+
+
+def assigned(blocks: DataFrame, cols: list[str], centers: list[list[float]]) -> DataFrame:
+    """(_g, _rows, n, cost, low, high, _block): the members of every block, parted by their nearest centre.
+
+    ``cost`` sums up their distances to it; ``low`` and ``high`` are sums of hashes that tell sets of members apart.
+    """
+    table = np.array(centers, dtype=float)
+    width = len(cols) + 1
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for block in batch["_block"]:
+                rows = np.frombuffer(block).reshape(-1, width)
+                distances, ids = nearest_rows(rows[:, :-1], table)
+                counts = rows[:, -1].astype(np.int64)
+                hashes = _hashes(rows[:, :-1])
+                low, high = (hashes & 0xFFFFFFFF).astype(np.int64), (hashes >> 32).astype(np.int64)
+                found = []
+                for g in np.unique(ids):
+                    own = ids == g
+                    n = counts[own]
+                    found.append((g, len(n), n.sum(), distances[own] @ n, low[own] @ n, high[own] @ n, rows[own].tobytes()))
+                yield pd.DataFrame(found, columns=["_g", "_rows", "n", "cost", "low", "high", "_block"])
+
+    return blocks.select("_block").mapInPandas(
+        part, "_g int, _rows long, n long, cost double, low long, high long, _block binary")
+
+
 def _costs(members: DataFrame, cols: list[str], candidates: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
     """For every candidate of every group, the sum of its distances to the group's members, and its shape."""
     names = [f"s{j}" for j in range(2 + len(cols) + len(cols) * (len(cols) + 1) // 2)]
@@ -129,9 +185,7 @@ def _costs(members: DataFrame, cols: list[str], candidates: dict[int, np.ndarray
 def _least_costs(x: np.ndarray, place: np.ndarray, shape: np.ndarray, reach: float) -> np.ndarray:
     """Lower bounds of the cost at the places ``x``, from its shape at one ``place``."""
     size = len(place)
-    bend = np.zeros((size, size))
-    bend[np.triu_indices(size)] = shape[2 + size:]
-    bend = bend + bend.T - np.diag(bend.diagonal())
+    bend = _curvature(shape, size)
     way = x - place
     far = np.sqrt(np.einsum("ij,ij->i", way, way))
     # beyond the reach a convex function rises at least as fast as up to there
@@ -143,8 +197,8 @@ def _least_costs(x: np.ndarray, place: np.ndarray, shape: np.ndarray, reach: flo
 def _still_possible(blocks: DataFrame, cols: list[str], known: dict[int, tuple], first: bool) -> DataFrame:
     """The members that may still win, in blocks that hold the largest lower bound of their cost as weight.
 
-    ``known`` holds, per group, the last candidates, the shapes of their costs and the highest
-    cost that can still win.  The ``first`` time, no bounds are known.
+    ``known`` holds, per group, the last places (candidates, and one that need not be a member), the
+    shapes of their costs and the highest cost that can still win.  The ``first`` time, no bounds are known.
     """
     width = len(cols) + 1
 
@@ -160,8 +214,10 @@ def _still_possible(blocks: DataFrame, cols: list[str], known: dict[int, tuple],
         for c in np.argsort(shapes[:, 0]):
             x = rows[:, :-1]
             rows[:, -1] = np.maximum(rows[:, -1], _least_costs(x, places[c], shapes[c], reach))
-            # a candidate itself is settled
-            rows = rows[(rows[:, -1] <= limit) & (x != places[c]).any(axis=1)]
+            possible = rows[:, -1] <= limit
+            if c < len(places) - 1:  # a candidate itself is settled
+                possible &= (x != places[c]).any(axis=1)
+            rows = rows[possible]
         return rows.tobytes()
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -183,9 +239,9 @@ def _picked(blocks: DataFrame, cols: list[str], pick: Callable[[int, bytes, np.n
     return blocks.mapInPandas(take, "_g int, " + ", ".join(f"`{c}` double" for c in [*cols, "_w"]))
 
 
-def _sample(members: DataFrame, cols: list[str], sizes: list[int], most: int) -> DataFrame:
+def _sample(members: DataFrame, cols: list[str], sizes: dict[int, int], most: int) -> DataFrame:
     """About ``most`` members of every group, spread over all blocks."""
-    steps = [max(size // most, 1) for size in sizes]
+    steps = {g: max(size // most, 1) for g, size in sizes.items()}
     return _picked(members, cols, lambda g, block, rows: rows[zlib.crc32(block) % steps[g]::steps[g]])
 
 
@@ -202,6 +258,48 @@ def _most_central(sample: np.ndarray, most: int) -> np.ndarray:
     return sample[np.argsort(sums, kind="stable")[:most]]
 
 
+def least_cost_members(members: DataFrame, cols: list[str], sizes: dict[int, int], rel_tol: float = 1e-12,
+                       first_batch: int = FIRST_BATCH) -> dict[int, tuple[float, tuple]]:
+    """For every group, the cost and the vector of its exact medoid.
+
+    ``members`` holds the groups as stored blocks (_g, _block), ``sizes`` the vectors of each group.
+    Costs within ``rel_tol`` of the smallest count as tied; ties go to the smallest vector.
+    """
+    alive = members
+    held = []
+    best = {g: (np.inf, []) for g in sizes}  # lowest cost so far, and all within the tolerance
+    lowest = {}  # where the cost of a group is about least
+    batch = first_batch
+    try:
+        while True:
+            most = max(min(batch, LARGEST_BATCH // len(sizes)), 1)
+            first = batch == first_batch
+            picked = (_sample(members, cols, sizes, max(min(SAMPLE, LARGEST_SAMPLE // len(sizes)), 1))
+                      if first else _lowest(alive, cols, most)).toPandas()
+            if picked.empty and not first:
+                break
+            candidates = {g: rows[cols].to_numpy(dtype=float) for g, rows in picked.groupby("_g")}
+            if first:
+                candidates = {g: _most_central(sample, most) for g, sample in candidates.items()}
+                lowest = {g: central.mean(axis=0) for g, central in candidates.items()}
+            places = {g: np.vstack([rows, lowest[g]]) for g, rows in candidates.items()}
+            known = {}
+            for g, shapes in _costs(members, cols, places).items():
+                costs = shapes[:-1, 0]
+                low = min(best[g][0], costs.min())
+                tied = [*best[g][1], *zip(costs.tolist(), map(tuple, candidates[g].tolist()))]
+                best[g] = (low, [t for t in tied if t[0] <= low + abs(low) * rel_tol])
+                known[g] = (places[g], shapes, low * (1 + rel_tol + ROUNDING))
+                lowest[g] = _lowest_place(places[g], shapes)
+            alive = _still_possible(alive, cols, known, first).persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(alive)
+            batch *= 2
+    finally:
+        for frame in held:
+            frame.unpersist()
+    return {g: min(tied, key=lambda t: t[1]) for g, (_, tied) in best.items()}
+
+
 def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol: float = 1e-12,
                   first_batch: int = FIRST_BATCH, weight: str | None = None) -> DataFrame:
     """(group..., cols..., cost, n): the exact medoid of every group, computed at once.
@@ -217,8 +315,7 @@ def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol
     grouped = df.dropna(subset=group_cols)
     grouped = (grouped.select(*vectors, F.col(weight).alias("_w")) if weight
                else grouped.groupBy(*vectors).agg(F.count("*").alias("_w")))
-    members = _packed(grouped, group_cols, cols).persist(StorageLevel.MEMORY_AND_DISK)
-    held = [members]
+    members = packed(grouped, group_cols, cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         groups = members.groupBy(*group_cols).agg(F.sum("n").alias("n"), F.sum("_rows").alias("_rows")).collect()
         result_schema = grouped.drop("_w").withColumns({"cost": F.lit(0.0), "n": F.lit(0).cast("long")}).schema
@@ -226,33 +323,9 @@ def exact_medoids(df: DataFrame, group_cols: list[str], cols: list[str], rel_tol
             return spark.createDataFrame([], result_schema)
         numbers = spark.createDataFrame([(*[r[c] for c in group_cols], g) for g, r in enumerate(groups)],
                                         grouped.select(*group_cols, F.lit(0).alias("_g")).schema)
-        alive = members = members.join(F.broadcast(numbers), group_cols).select("_g", "_block")
-        best = {g: (np.inf, []) for g in range(len(groups))}  # lowest cost so far, and all within the tolerance
-        batch = first_batch
-        while True:
-            most = max(min(batch, LARGEST_BATCH // len(groups)), 1)
-            first = batch == first_batch
-            picked = (_sample(members, cols, [r["_rows"] for r in groups], max(min(SAMPLE, LARGEST_SAMPLE // len(groups)), 1))
-                      if first else _lowest(alive, cols, most)).toPandas()
-            if picked.empty and not first:
-                break
-            candidates = {g: rows[cols].to_numpy(dtype=float) for g, rows in picked.groupby("_g")}
-            if first:
-                candidates = {g: _most_central(sample, most) for g, sample in candidates.items()}
-            known = {}
-            for g, costs in _costs(members, cols, candidates).items():
-                low = min(best[g][0], costs[:, 0].min())
-                tied = [*best[g][1], *zip(costs[:, 0].tolist(), map(tuple, candidates[g].tolist()))]
-                best[g] = (low, [t for t in tied if t[0] <= low + abs(low) * rel_tol])
-                known[g] = (candidates[g], costs, low * (1 + rel_tol + ROUNDING))
-            alive = _still_possible(alive, cols, known, first).persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(alive)
-            batch *= 2
+        found = least_cost_members(members.join(F.broadcast(numbers), group_cols).select("_g", "_block"), cols,
+                                   {g: r["_rows"] for g, r in enumerate(groups)}, rel_tol, first_batch)
     finally:
-        for frame in held:
-            frame.unpersist()
-    rows = []
-    for g, (_, tied) in best.items():
-        cost, vector = min(tied, key=lambda t: t[1])
-        rows.append((*[groups[g][c] for c in group_cols], *vector, cost, groups[g]["n"]))
+        members.unpersist()
+    rows = [(*[groups[g][c] for c in group_cols], *vector, cost, groups[g]["n"]) for g, (cost, vector) in found.items()]
     return spark.createDataFrame(rows, result_schema)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from amity.operators import medoids
+from amity.operators import clustering, medoids
 from amity.operators.clustering import MEANS, MEDOIDS, fit, label
 from amity.operators.medoids import exact_medoids
 
@@ -168,3 +169,28 @@ def test_exact_medoids_of_large_groups_need_no_more_candidates(spark, monkeypatc
         sums = [np.sqrt(((members - p) ** 2).sum(axis=1)).sum() for p in near]
         assert [got[c] for c in COLS] == list(near[np.argmin(sums)]) and got["cost"] == pytest.approx(min(sums))
     assert sum(worked_out) < 100
+
+
+def test_kmedoids_rounds_share_the_packed_points_and_need_few_candidates(spark, monkeypatch):
+    worked_out, packings, costs, packed = [], [], medoids._costs, clustering.packed
+
+    def counted(members, cols, candidates):
+        worked_out.extend(len(c) for c in candidates.values())
+        return costs(members, cols, candidates)
+
+    def packed_once(*args):
+        packings.append(args)
+        return packed(*args)
+
+    monkeypatch.setattr(medoids, "_costs", counted)
+    monkeypatch.setattr(clustering, "packed", packed_once)
+    points = np.random.default_rng(8).normal(size=(60_000, 3))
+    df = spark.createDataFrame(pd.DataFrame(points, columns=COLS))
+    f = fit(df, COLS, [[-1.0, 0.0, 0.0], [1.0, 0.0, 0.0]], MEDOIDS, 2)
+    near = np.linalg.norm(points[:, None] - np.array(f.rounds[0].centers), axis=2).argmin(axis=1)
+    for g, centre in enumerate(f.centers):
+        members = points[near == g]
+        around = members[np.argsort(np.linalg.norm(members - centre, axis=1))[:200]]
+        sums = [np.linalg.norm(members - p, axis=1).sum() for p in around]
+        assert centre == list(around[np.argmin(sums)]) and f.rounds[-1].costs[g] == pytest.approx(min(sums))
+    assert len(packings) == 1 and sum(worked_out) < 200
