@@ -81,14 +81,19 @@ def friend_suggestions(associates: DataFrame, profiles: DataFrame, k: int = 10,
     lists = checkpointed(candidates.join(famous, "b", "left_semi")
                          .groupBy("a").agg(F.array_sort(F.collect_list("b")).alias("famous")))
 
+    ordinary = ordinary.join(lists.select("a", F.lit(True).alias("listed")), "a", "left").fillna(False, ["listed"])
+
     def paired(rows: DataFrame, key: list[str]) -> DataFrame:
-        return rows.join(rows.withColumnRenamed("a", "other"), key).where("a < other")
+        return rows.join(rows.withColumnsRenamed({"a": "other", "listed": "other_listed"}), key).where("a < other")
 
     twos = lists.select("a", F.explode("famous").alias("first"), "famous").select(
         "a", "first", F.explode(F.filter("famous", lambda x: x > F.col("first"))).alias("second"))
-    pairs = (paired(ordinary, ["b"]).groupBy("a", "other").agg(F.count("*").alias("n"))
-             .unionByName(paired(twos, ["first", "second"]).select("a", "other", F.lit(0).cast("long").alias("n")).distinct())
-             .groupBy("a", "other").agg(F.sum("n").alias("n")))
+    # all pairs are shuffled once; most share one friend and drop out here, unless both know popular accounts
+    pairs = (paired(ordinary, ["b"]).select("a", "other", F.lit(1).alias("n"),
+                                            (F.col("listed") & F.col("other_listed")).alias("listed"))
+             .unionByName(paired(twos, ["first", "second"]).select("a", "other", F.lit(0).alias("n"), F.lit(True).alias("listed")))
+             .groupBy("a", "other").agg(F.sum("n").alias("n"), F.max("listed").alias("listed"))
+             .where((F.col("n") >= least) | F.col("listed")).drop("listed"))
     theirs = lists.select(F.col("a").alias("other"), F.col("famous").alias("others_famous"))
     shared = F.coalesce(F.size(F.array_intersect("famous", "others_famous")), F.lit(0))
     counted = (pairs.join(lists, "a", "left").join(theirs, "other", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -69,3 +70,11 @@ def test_suggestions_do_not_depend_on_who_counts_as_popular(spark, popular):
     got = friend_suggestions(spark.createDataFrame(records, "id1 long, id2 long"),
                              spark.createDataFrame([(i,) for i in owners * 2], "page_id long"), popular=popular)
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_pairs_of_accounts_are_grouped_once(spark):
+    known = spark.createDataFrame([(1, 3), (2, 3), (1, 4), (2, 4)], "id1 long, id2 long")
+    suggested = friend_suggestions(known, spark.createDataFrame([(1,), (2,)], "page_id long"), popular=1)
+    plan = suggested._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[a#\d+L?, other#\d+L?\]", plan)) == 1
+    assert sorted(map(tuple, suggested.collect())) == [(1, 1, 2, 2), (2, 1, 1, 2)]
