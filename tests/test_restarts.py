@@ -155,3 +155,8 @@ def test_a_second_run_leaves_the_first_result_readable(spark):
     first = social.run_user_degree(spark, base)
     social.run_user_degree(spark, base)
     assert first.count() > 0
+
+
+def test_streams_write_state_without_looking_up_keys(spark):
+    visits._keep_state_on_disk(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
