@@ -20,21 +20,19 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amity.functions.hashing import unit_hash
 from amity.llm.common import checkpointed, text_or_empty
 from amity.workspace import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: The trees learn from about this many examples of each class.
-EXAMPLES = 10_000
 PRECISION = 0.99
+#: Thresholds are told apart in steps of one part in this many.
+STEPS = 10_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -200,34 +198,31 @@ def propose(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(find, _FOUND)
 
 
-def _sample(rows: DataFrame, label: float, size: int) -> DataFrame:
-    rate = size / max(rows.count(), 1)
-    return rows.where(unit_hash("doc_id", "x") < rate).select("doc_id", "x", F.lit(label).alias("label"))
+def accept_loose(found: DataFrame, precision: float = PRECISION) -> DataFrame | None:
+    """``doc_id`` and ``span`` of the loose spans that the trees accept, or None without examples.
 
-
-def accept_loose(found: DataFrame, examples: int = EXAMPLES, precision: float = PRECISION) -> DataFrame | None:
-    """``doc_id`` and ``span`` of the loose spans that the trees accept, or None without examples."""
+    The trees learn from the examples of two thirds of the documents; those of all others set the thresholds.
+    """
     loose = found.select("doc_id", F.explode(F.arrays_zip("loose", "features", "impossible")).alias("c")).select(
         "doc_id", F.col("c.loose").alias("span"), F.col("c.features").alias("x"), "c.impossible")
     made = found.select("doc_id", F.explode("examples").alias("e")).select("doc_id", "e.*")
-    negative = made.where("label = 0").select("doc_id", "x").unionByName(loose.where("impossible").select("doc_id", "x"))
-    sample = checkpointed(_sample(made.where("label = 1"), 1.0, examples).unionByName(_sample(negative, 0.0, examples))
-                          .withColumn("held", F.xxhash64("doc_id") % 3 == 0)
-                          .withColumn("vector", array_to_vector("x")))
-    train = sample.where("NOT held")
+    impossible_ones = loose.where("impossible").select("doc_id", F.lit(0.0).alias("label"), "x")
+    examples = checkpointed(made.select("doc_id", "label", "x").unionByName(impossible_ones).select(
+        "label", F.col("x")[0].cast("int").alias("kind"), (F.xxhash64("doc_id") % 3 == 0).alias("held"),
+        array_to_vector("x").alias("vector")))
+    train = examples.where("NOT held")
     if train.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=15, maxDepth=4,
                           minInstancesPerNode=20, seed=7).fit(train)
     chance = vector_to_array("probability")[1]
-    held = model.transform(sample.where("held")).select(
-        F.col("x")[0].cast("int").alias("kind"), "label", chance.alias("chance")).toPandas()
+    held = (model.transform(examples.where("held")).select("kind", "label", chance.alias("chance"))
+            .groupBy("kind", F.floor(F.col("chance") * STEPS).alias("step"))
+            .agg(F.min("chance").alias("chance"), F.sum("label").alias("right"), F.count("*").alias("n")).toPandas())
     limits = []
     for kind in range(len(KINDS)):
-        own = held[held["kind"] == kind].sort_values("chance", ascending=False, ignore_index=True)
-        right = own["label"].cumsum() / np.arange(1, len(own) + 1)
-        last = own["chance"].ne(own["chance"].shift(-1))
-        good = own["chance"][last & (right >= precision)]
+        own = held[held["kind"] == kind].sort_values("chance", ascending=False)
+        good = own["chance"][own["right"].cumsum() / own["n"].cumsum() >= precision]
         limits.append(max(float(good.min()), 0.5) if len(good) else 2.0)
     limit = F.element_at(F.array(*map(F.lit, limits)), F.col("span.kind") + 1)
     scored = model.transform(loose.where("NOT impossible").withColumn("vector", array_to_vector("x")))

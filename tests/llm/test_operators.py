@@ -270,6 +270,22 @@ def test_personal_data_rules_and_looser_spellings(spark):
     assert found[1001]["spans"] == found[1002]["spans"] == []
 
 
+def test_personal_data_trees_learn_from_every_example(spark, monkeypatch):
+    # made-up addresses
+    texts = [(i, f"Please write to person{i}@mail{i % 7}.example.org before noon") for i in range(2500)]
+    found = personal_data.propose(spark.createDataFrame(texts, "doc_id long, text string")).localCheckpoint()
+    learnt, fit = [], personal_data.GBTClassifier.fit
+
+    def counted(self, rows):
+        learnt.append(rows.count())
+        return fit(self, rows)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counted)
+    personal_data.accept_loose(found)
+    given = found.where("xxhash64(doc_id) % 3 <> 0").selectExpr("sum(size(examples)) + sum(size(filter(impossible, x -> x)))")
+    assert learnt == [given.first()[0]] and learnt[0] > 15_000
+
+
 def test_personal_data_in_many_loose_spellings(spark):
     # all addresses and numbers are made up for the test
     rng = random.Random(5)
