@@ -9,6 +9,7 @@ import pytest
 from amity.operators import clustering, medoids
 from amity.operators.clustering import MEANS, MEDOIDS, fit, label
 from amity.operators.medoids import exact_medoids
+from amity.plans import automatic
 
 COLS = ["x", "y", "z"]
 
@@ -194,3 +195,18 @@ def test_kmedoids_rounds_share_the_packed_points_and_need_few_candidates(spark,
         sums = [np.linalg.norm(members - p, axis=1).sum() for p in around]
         assert centre == list(around[np.argmin(sums)]) and f.rounds[-1].costs[g] == pytest.approx(min(sums))
     assert len(packings) == 1 and sum(worked_out) < 200
+
+
+def test_medoids_from_chosen_starts_read_stored_points(spark, tmp_path, monkeypatch):
+    places = [(float(i), 100.0 * (i % 5) + i % 3, float(i % 7), 50.0 * (i % 5)) for i in range(60)]
+    spark.createDataFrame(places, "point_id double, x double, y double, z double").write.parquet(f"{tmp_path}/points.parquet")
+    stored, settle = [], automatic.fit
+
+    def watched(points, *args, **kwargs):
+        stored.append(points.storageLevel.useMemory)
+        return settle(points, *args, **kwargs)
+
+    monkeypatch.setattr(automatic, "fit", watched)
+    found = automatic.run_kmedoids_auto_init(spark, str(tmp_path)).collect()
+    assert stored and all(stored)
+    assert sum(r["n_points"] for r in found) == 60 and {(r["x"], r["y"], r["z"]) for r in found} <= {p[1:] for p in places}
