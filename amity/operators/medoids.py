@@ -3,8 +3,8 @@
 The medoid of a group is the member whose sum of (unsquared) Euclidean distances to all
 members is smallest.  Few members need that sum worked out.  Each round:
 
-1. brings a few candidates to the driver: first the most central ones of a random sample of
-   the group, later the members in question whose lower bound is smallest;
+1. brings a few candidates to the driver: first those of a random sample of the group that are
+   next to the place where the sample's sum is least, later the members in question whose lower bound is smallest;
 2. sends them to all tasks, together with the place where the sum is about least, whether a
    member is there or not.  The tasks add up the distances to the members they hold, and the
    slopes and curvatures of these sums; a few numbers per task and place are shuffled;
@@ -35,7 +35,7 @@ from amity.functions.vectors import distance_matrix, nearest_rows
 #: Candidates per group in the first round, which doubles from round to round, and for all groups at most.
 FIRST_BATCH, LARGEST_BATCH = 8, 32_768
 #: Members per group, and for all groups, from which the first candidates are chosen.
-SAMPLE, LARGEST_SAMPLE = 2000, 200_000
+SAMPLE, LARGEST_SAMPLE = 20_000, 200_000
 #: Members that a task packs at once.
 BLOCK = 200_000
 #: Rounding may move a bound or a cost by this share.
@@ -252,10 +252,16 @@ def _lowest(alive: DataFrame, cols: list[str], most: int) -> DataFrame:
     return some.withColumn("_nth", nth).where(F.col("_nth") <= most)
 
 
-def _most_central(sample: np.ndarray, most: int) -> np.ndarray:
-    """The ``most`` rows of a sample with the smallest distance sums."""
-    sums = np.concatenate([distance_matrix(sample[s:s + 256], sample).sum(axis=1) for s in range(0, len(sample), 256)])
-    return sample[np.argsort(sums, kind="stable")[:most]]
+def _central_place(sample: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """About where the weighted distances to the rows of a sample sum up to least."""
+    place = np.median(sample, axis=0)
+    for _ in range(50):
+        apart = np.linalg.norm(sample - place, axis=1)
+        if not apart.any():
+            break
+        pull = weights / np.maximum(apart, apart.mean() * 1e-6)
+        place = pull @ sample / pull.sum()
+    return place
 
 
 def least_cost_members(members: DataFrame, cols: list[str], sizes: dict[int, int], rel_tol: float = 1e-12,
@@ -280,8 +286,9 @@ def least_cost_members(members: DataFrame, cols: list[str], sizes: dict[int, int
                 break
             candidates = {g: rows[cols].to_numpy(dtype=float) for g, rows in picked.groupby("_g")}
             if first:
-                candidates = {g: _most_central(sample, most) for g, sample in candidates.items()}
-                lowest = {g: central.mean(axis=0) for g, central in candidates.items()}
+                lowest = {g: _central_place(candidates[g], rows["_w"].to_numpy()) for g, rows in picked.groupby("_g")}
+                candidates = {g: sample[np.argsort(np.linalg.norm(sample - lowest[g], axis=1), kind="stable")[:most]]
+                              for g, sample in candidates.items()}
             places = {g: np.vstack([rows, lowest[g]]) for g, rows in candidates.items()}
             known = {}
             for g, shapes in _costs(members, cols, places).items():

@@ -172,6 +172,23 @@ def test_exact_medoids_of_large_groups_need_no_more_candidates(spark, monkeypatc
     assert sum(worked_out) < 100
 
 
+def test_exact_medoids_start_next_to_the_least_cost(spark, monkeypatch):
+    first, costs = [], medoids._costs
+
+    def noted(members, cols, candidates):
+        first.append(candidates)
+        return costs(members, cols, candidates)
+
+    monkeypatch.setattr(medoids, "_costs", noted)
+    # the distance sum is least far from the mean, which few distant members draw away
+    points = np.random.default_rng(9).normal(size=(15_000, 3))
+    points[:3000] += 40.0
+    exact_medoids(spark.createDataFrame(pd.DataFrame(points, columns=COLS).assign(g=1)), ["g"], COLS).collect()
+    place = first[0][0][-1]
+    pull = (points - place) / np.linalg.norm(points - place, axis=1)[:, None]
+    assert np.linalg.norm(pull.mean(axis=0)) < 0.01
+
+
 def test_kmedoids_rounds_share_the_packed_points_and_need_few_candidates(spark, monkeypatch):
     worked_out, packings, costs, packed = [], [], medoids._costs, clustering.packed
 
